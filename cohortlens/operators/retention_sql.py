@@ -2,18 +2,20 @@
 with the windows as CASE expressions inside distinct counts, as the plain
 query would say it. Run on DuckDB by the tests against the Spark plans."""
 
-RETENTION_COHORTS_SQL = """
+def retention_cohorts_sql(member_rows: str = "SELECT * FROM members", plan_col: str = "plan_type") -> str:
+    """Retention per plan column, channel and signup week over ``member_rows``."""
+    return f"""
 WITH mem AS (
-    SELECT member_id, plan_type, acquisition_channel, signup_date,
+    SELECT member_id, {plan_col}, acquisition_channel, signup_date,
            CAST(date_trunc('week', signup_date) AS DATE) AS cohort_week
-    FROM members
+    FROM ({member_rows}) src
 ),
 act AS (
     SELECT member_id, metric_date FROM daily_metrics
     WHERE member_id IS NOT NULL AND metric_date IS NOT NULL
 ),
 r AS (
-    SELECT m.plan_type, m.acquisition_channel, m.cohort_week,
+    SELECT m.{plan_col}, m.acquisition_channel, m.cohort_week,
            count(DISTINCT m.member_id) AS cohort_size,
            count(DISTINCT CASE WHEN a.metric_date BETWEEN m.signup_date + 6 AND m.signup_date + 8
                                THEN m.member_id END) AS active_d7,
@@ -22,9 +24,9 @@ r AS (
            count(DISTINCT CASE WHEN a.metric_date BETWEEN m.signup_date + 88 AND m.signup_date + 92
                                THEN m.member_id END) AS active_d90
     FROM mem m LEFT JOIN act a ON a.member_id = m.member_id
-    GROUP BY m.plan_type, m.acquisition_channel, m.cohort_week
+    GROUP BY m.{plan_col}, m.acquisition_channel, m.cohort_week
 )
-SELECT plan_type, acquisition_channel, cohort_week, cohort_size,
+SELECT {plan_col}, acquisition_channel, cohort_week, cohort_size,
        active_d7, active_d30, active_d90,
        CAST(active_d7 AS DOUBLE) / NULLIF(cohort_size, 0) AS retention_d7,
        CAST(active_d30 AS DOUBLE) / NULLIF(cohort_size, 0) AS retention_d30,
@@ -33,6 +35,9 @@ FROM r
 """
 
 
+RETENTION_COHORTS_SQL = retention_cohorts_sql()
+
+
 def _round3(a: str) -> str:
     # exact half-up rounding to three places of a / cohort_size
     return (

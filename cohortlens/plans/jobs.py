@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import adoption as ad
+from cohortlens.operators import engagement as eg
+from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
+from cohortlens.operators import subscriptions as sb
+from cohortlens.session import ensure_utc
 from cohortlens.sources import read_source
+from cohortlens.sources import load_raw_sources as _load_raw_sources
+from cohortlens.sources.tables import source_path
 
 
 def _events(spark, source_dir):
@@ -134,3 +140,126 @@ def cohort_churn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return rt.weekly_retention_matrix(_members(spark, source_dir), _activity(spark, source_dir))
+
+
+# ---- engagement -----------------------------------------------------------
+
+def _sessions(spark, source_dir):
+    return read_source(spark, "sessions", source_dir)
+
+
+def _subscriptions(spark, source_dir):
+    return read_source(spark, "subscriptions", source_dir)
+
+
+def active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return eg.active_users(_sessions(spark, source_dir))
+
+
+def active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return eg.active_users_approx(_sessions(spark, source_dir))
+
+
+def dau_mau_stickiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return eg.dau_mau_stickiness(_sessions(spark, source_dir))
+
+
+def session_duration_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean, _ = eg.split_sessions(_sessions(spark, source_dir))
+    return eg.session_duration_by_device(clean)
+
+
+def session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean, _ = eg.split_sessions(_sessions(spark, source_dir))
+    return eg.session_duration_quantiles(clean)
+
+
+def weekly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return eg.weekly_active_members(_activity(spark, source_dir))
+
+
+def feature_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return eg.feature_penetration(
+        _adoption(spark, source_dir), eg.weekly_active_members(_activity(spark, source_dir))
+    )
+
+
+def member_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return eg.member_activity_summary(
+        _members(spark, source_dir),
+        _activity(spark, source_dir),
+        _events(spark, source_dir),
+        _sessions(spark, source_dir),
+    )
+
+
+# ---- subscriptions --------------------------------------------------------
+
+def plan_at_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sb.plan_at_signup(_members(spark, source_dir), _subscriptions(spark, source_dir))
+
+
+def retention_by_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sb.retention_by_subscription(
+        _members(spark, source_dir), _activity(spark, source_dir), _subscriptions(spark, source_dir)
+    )
+
+
+def current_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sb.current_subscription(_subscriptions(spark, source_dir))
+
+
+def subscription_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sb.subscription_periods(_subscriptions(spark, source_dir))
+
+
+def plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sb.plan_changes(_subscriptions(spark, source_dir))
+
+
+def lapsed_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sb.lapsed_subscriptions(_subscriptions(spark, source_dir))
+
+
+# ---- data quality ---------------------------------------------------------
+
+def check_not_null_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_not_null(_adoption(spark, source_dir), qa.ADOPTION_REQUIRED)
+
+
+def check_unique_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_unique(_adoption(spark, source_dir), qa.ADOPTION_KEYS)
+
+
+def check_not_null_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_not_null(_cohorts(spark, source_dir), qa.RETENTION_REQUIRED)
+
+
+def check_unique_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_unique(_cohorts(spark, source_dir), qa.RETENTION_KEYS)
+
+
+def duplicate_feature_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.duplicate_feature_events(_events(spark, source_dir))
+
+
+def orphan_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.orphan_activity(_members(spark, source_dir), _activity(spark, source_dir))
+
+
+def conflicting_member_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.conflicting_member_rows(_members(spark, source_dir))
+
+
+def activity_before_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.activity_before_signup(_members(spark, source_dir), _activity(spark, source_dir))
+
+
+def event_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.event_lateness(_events(spark, source_dir))
+
+
+def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    names = ["feature_events", "members", "daily_metrics", "sessions", "subscriptions"]
+    return _load_raw_sources({n: spark.read.parquet(source_path(source_dir, n)) for n in names})

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from cohortlens.operators import adoption_sql as A
+from cohortlens.operators import engagement_sql as E
+from cohortlens.operators import quality_sql as Q
 from cohortlens.operators import retention_sql as R
+from cohortlens.operators import subscriptions_sql as S
 from cohortlens.plans import jobs
 from tests.conftest import assert_same_rows
 
@@ -40,3 +43,35 @@ CASES = {
 def test_matches_reference_sql(spark, sf001, duck001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, duck001, CASES[name])
+
+
+MORE_CASES = {
+    "active_users": E.ACTIVE_USERS_SQL,
+    "dau_mau_stickiness": E.DAU_MAU_STICKINESS_SQL,
+    "session_duration_by_device": E.SESSION_DURATION_BY_DEVICE_SQL,
+    "weekly_active_members": E.WEEKLY_ACTIVE_MEMBERS_SQL,
+    "feature_penetration": E.FEATURE_PENETRATION_SQL,
+    "member_activity_summary": E.MEMBER_ACTIVITY_SUMMARY_SQL,
+    "plan_at_signup": S.PLAN_AT_SIGNUP_SQL,
+    "retention_by_subscription": S.RETENTION_BY_SUBSCRIPTION_SQL,
+    "current_subscription": S.CURRENT_SUBSCRIPTION_SQL,
+    "subscription_periods": S.SUBSCRIPTION_PERIODS_SQL,
+    "plan_changes": S.PLAN_CHANGES_SQL,
+    "lapsed_subscriptions": S.LAPSED_SUBSCRIPTIONS_SQL,
+    "check_not_null_adoption": Q.CHECK_NOT_NULL_ADOPTION_SQL,
+    "check_unique_adoption": Q.CHECK_UNIQUE_ADOPTION_SQL,
+    "check_not_null_retention": Q.CHECK_NOT_NULL_RETENTION_SQL,
+    "check_unique_retention": Q.CHECK_UNIQUE_RETENTION_SQL,
+    "duplicate_feature_events": Q.DUPLICATE_FEATURE_EVENTS_SQL,
+    "orphan_activity": Q.ORPHAN_ACTIVITY_SQL,
+    "conflicting_member_rows": Q.CONFLICTING_MEMBER_ROWS_SQL,
+    "activity_before_signup": Q.ACTIVITY_BEFORE_SIGNUP_SQL,
+    "event_lateness": Q.EVENT_LATENESS_SQL,
+    "load_raw_sources": Q.LOAD_RAW_SOURCES_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_jobs_match_reference_sql(spark, sf001, duck001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(df, duck001, MORE_CASES[name])
