@@ -5,7 +5,7 @@ from cohortlens.operators.retention_sql import RETENTION_COHORTS_SQL
 
 CHECK_NOT_NULL_ADOPTION_SQL = f"""
 WITH a AS ({WEEKLY_ADOPTION_SQL})
-SELECT 'week_start' AS column_name, count(*) FILTER (WHERE week_start IS NULL) AS n,
+SELECT 'week_start' AS column_name, count(*) FILTER (WHERE week_start IS NULL) AS n_failures,
        count(*) FILTER (WHERE week_start IS NULL) = 0 AS passed FROM a
 UNION ALL SELECT 'feature', count(*) FILTER (WHERE feature IS NULL),
        count(*) FILTER (WHERE feature IS NULL) = 0 FROM a
@@ -22,7 +22,7 @@ GROUP BY 1, 2 HAVING count(*) > 1
 
 CHECK_NOT_NULL_RETENTION_SQL = f"""
 WITH c AS ({RETENTION_COHORTS_SQL})
-SELECT 'plan_type' AS column_name, count(*) FILTER (WHERE plan_type IS NULL) AS n,
+SELECT 'plan_type' AS column_name, count(*) FILTER (WHERE plan_type IS NULL) AS n_failures,
        count(*) FILTER (WHERE plan_type IS NULL) = 0 AS passed FROM c
 UNION ALL SELECT 'acquisition_channel', count(*) FILTER (WHERE acquisition_channel IS NULL),
        count(*) FILTER (WHERE acquisition_channel IS NULL) = 0 FROM c

@@ -8,15 +8,18 @@ compose live in ``cohortlens.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators import adoption as ad
 from cohortlens.operators import engagement as eg
+from cohortlens.operators import export as ex
 from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
 from cohortlens.operators import subscriptions as sb
 from cohortlens.session import ensure_utc
 from cohortlens.sources import read_source
 from cohortlens.sources import load_raw_sources as _load_raw_sources
+from cohortlens.sources import export_file as csvfile
 from cohortlens.sources.tables import source_path
 
 
@@ -263,3 +266,44 @@ def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     names = ["feature_events", "members", "daily_metrics", "sessions", "subscriptions"]
     return _load_raw_sources({n: spark.read.parquet(source_path(source_dir, n)) for n in names})
+
+
+# ---- export ---------------------------------------------------------------
+
+def _export_lines(spark, source_dir):
+    ensure_utc(spark)
+    return spark.read.parquet(source_path(source_dir, "export_lines")).select(
+        F.col("line_no").cast("bigint"), F.col("line").cast("string")
+    )
+
+
+def _classified(spark, source_dir):
+    return ex.classify_export_rows(csvfile.read_events_csv(_export_lines(spark, source_dir)))
+
+
+def event_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ex.event_payloads(_events(spark, source_dir))
+
+
+def event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ex.event_dedup(ex.event_payloads(_events(spark, source_dir)))
+
+
+def event_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ex.event_batches(ex.event_payloads(_events(spark, source_dir)))
+
+
+def insert_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ex.insert_id_collisions(_events(spark, source_dir))
+
+
+def read_events_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return csvfile.events_csv_fields(_export_lines(spark, source_dir))
+
+
+def invalid_export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ex.invalid_export_rows(_classified(spark, source_dir))
+
+
+def export_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ex.export_dry_run(_classified(spark, source_dir))
