@@ -7,6 +7,8 @@ compose live in ``cohortlens.operators``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from cohortlens.operators import export as ex
 from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
 from cohortlens.operators import subscriptions as sb
-from cohortlens.session import ensure_utc
+from cohortlens.plans import marts
+from cohortlens.session import ensure_utc, new_run_dir
+from cohortlens.sinks.tables import replace_table
 from cohortlens.sources import read_source
 from cohortlens.sources import load_raw_sources as _load_raw_sources
 from cohortlens.sources import export_file as csvfile
@@ -307,3 +311,38 @@ def invalid_export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.export_dry_run(_classified(spark, source_dir))
+
+
+# ---- stored marts and tables ----------------------------------------------
+
+def build_feature_adoption_mart(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    base = store_dir or new_run_dir(spark, "marts")
+    return marts.build_feature_adoption_mart(_events(spark, source_dir), os.path.join(base, marts.ADOPTION_TABLE))
+
+
+def build_retention_mart(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    base = store_dir or new_run_dir(spark, "marts")
+    return marts.build_retention_mart(
+        _members(spark, source_dir), _activity(spark, source_dir), os.path.join(base, marts.RETENTION_TABLE)
+    )
+
+
+def build_marts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    return marts.build_marts(
+        _events(spark, source_dir),
+        _members(spark, source_dir),
+        _activity(spark, source_dir),
+        store_dir or new_run_dir(spark, "marts"),
+    )
+
+
+def demo_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.demo_summary(_events(spark, source_dir), _members(spark, source_dir), _activity(spark, source_dir))
+
+
+def clean_sessions(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store valid sessions (with durations) and quarantine the others."""
+    base = store_dir or new_run_dir(spark, "sessions")
+    clean, quarantine = eg.split_sessions(_sessions(spark, source_dir))
+    replace_table(quarantine, os.path.join(base, "sessions_quarantine"))
+    return replace_table(clean, os.path.join(base, "sessions_clean"))
