@@ -18,7 +18,7 @@ from cohortlens.operators import export as ex
 from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
 from cohortlens.operators import subscriptions as sb
-from cohortlens.plans import marts
+from cohortlens.plans import export_job, marts
 from cohortlens.session import ensure_utc, new_run_dir
 from cohortlens.sinks.tables import replace_table
 from cohortlens.sources import read_source
@@ -346,3 +346,8 @@ def clean_sessions(spark: SparkSession, source_dir: str, store_dir: str | None =
     clean, quarantine = eg.split_sessions(_sessions(spark, source_dir))
     replace_table(quarantine, os.path.join(base, "sessions_quarantine"))
     return replace_table(clean, os.path.join(base, "sessions_clean"))
+
+
+def export_events(spark: SparkSession, source_dir: str, transport, work_dir: str, shards: int = 8) -> DataFrame:
+    """Deliver the export file through ``transport``; resumable from ``work_dir``."""
+    return export_job.export_events(_export_lines(spark, source_dir), transport, work_dir, shards=shards)
