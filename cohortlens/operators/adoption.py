@@ -78,23 +78,25 @@ def weekly_adoption(events: DataFrame) -> DataFrame:
     )
 
 
-def weekly_adoption_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``weekly_adoption`` with HyperLogLog++ counts (relative error ~``rsd``).
+def weekly_adoption_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``weekly_adoption`` with HyperLogLog sketch counts.
 
     Membership in new or repeat stays exact (first use is exact); only the
-    final distinct counts are sketched, so the last shuffle carries sketches
-    rather than member ids when several rows per member reach it.
+    final distinct counts are sketched. DataSketches HLL keeps an exact list
+    of hashed ids while a cell is small and switches to a 2^lg_config_k
+    register sketch (relative error about 0.8% at 14) only for large cells,
+    and sketches merge map-side, so no member ids cross the last shuffle.
     """
     mfw = member_feature_weeks(events)
     m = F.col("member_id")
+
+    def sketch_count(c):
+        return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))).cast("bigint")
+
     return mfw.groupBy("week_start", "feature").agg(
-        F.approx_count_distinct(m, rsd).alias("unique_users"),
-        F.approx_count_distinct(F.when(F.col("week_start") == F.col("first_week"), m), rsd).alias(
-            "new_adopters"
-        ),
-        F.approx_count_distinct(F.when(F.col("week_start") > F.col("first_week"), m), rsd).alias(
-            "repeat_users"
-        ),
+        sketch_count(m).alias("unique_users"),
+        sketch_count(F.when(F.col("week_start") == F.col("first_week"), m)).alias("new_adopters"),
+        sketch_count(F.when(F.col("week_start") > F.col("first_week"), m)).alias("repeat_users"),
     ).select(*ADOPTION_COLUMNS)
 
 

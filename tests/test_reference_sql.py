@@ -10,7 +10,7 @@ from cohortlens.operators import quality_sql as Q
 from cohortlens.operators import retention_sql as R
 from cohortlens.operators import subscriptions_sql as S
 from cohortlens.plans import jobs
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = {
     "first_use": A.FIRST_USE_SQL,
@@ -45,6 +45,7 @@ def test_matches_reference_sql(spark, sf001, duck001, name):
     assert_same_rows(df, duck001, CASES[name])
 
 
+
 MORE_CASES = {
     "active_users": E.ACTIVE_USERS_SQL,
     "dau_mau_stickiness": E.DAU_MAU_STICKINESS_SQL,
@@ -75,3 +76,14 @@ MORE_CASES = {
 def test_more_jobs_match_reference_sql(spark, sf001, duck001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, duck001, MORE_CASES[name])
+
+
+@pytest.fixture(scope="module")
+def duck_odd():
+    return duck_for(data_dir("odd"))
+
+
+@pytest.mark.parametrize("name", sorted({**CASES, **MORE_CASES}))
+def test_dirty_tables_match_reference_sql(spark, duck_odd, name):
+    sql = CASES.get(name) or MORE_CASES[name]
+    assert_same_rows(getattr(jobs, name)(spark, data_dir("odd")), duck_odd, sql)
