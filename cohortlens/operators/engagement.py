@@ -216,13 +216,15 @@ def member_activity_summary(
 ) -> DataFrame:
     """One profile row per known member. Every side is aggregated by
     member_id first, so the joins are co-partitioned and only one row per
-    member moves through them."""
+    member moves through them. Distinct days and features are counted as
+    sizes of per-member sets (bounded by the calendar and the feature list),
+    which dedupe map-side and need one shuffle instead of two."""
     ids = members.where(F.col("member_id").isNotNull()).select("member_id").distinct()
     days = (
         activity.where(F.col("member_id").isNotNull())
         .groupBy("member_id")
         .agg(
-            F.count_distinct("metric_date").alias("active_days"),
+            F.size(F.collect_set("metric_date")).cast("bigint").alias("active_days"),
             F.min("metric_date").alias("first_active_date"),
             F.max("metric_date").alias("last_active_date"),
         )
@@ -230,7 +232,10 @@ def member_activity_summary(
     ev = (
         events.where(F.col("member_id").isNotNull())
         .groupBy("member_id")
-        .agg(F.count(F.lit(1)).alias("n_events"), F.count_distinct("feature").alias("n_features"))
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.size(F.collect_set("feature")).cast("bigint").alias("n_features"),
+        )
     )
     ses = (
         sessions.where(F.col("member_id").isNotNull())

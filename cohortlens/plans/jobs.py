@@ -348,6 +348,8 @@ def clean_sessions(spark: SparkSession, source_dir: str, store_dir: str | None =
     return replace_table(clean, os.path.join(base, "sessions_clean"))
 
 
-def export_events(spark: SparkSession, source_dir: str, transport, work_dir: str, shards: int = 8) -> DataFrame:
+def export_events(
+    spark: SparkSession, source_dir: str, transport, work_dir: str, shards: int | None = None
+) -> DataFrame:
     """Deliver the export file through ``transport``; resumable from ``work_dir``."""
     return export_job.export_events(_export_lines(spark, source_dir), transport, work_dir, shards=shards)
