@@ -297,3 +297,34 @@ def cohort_feature_adoption(events: DataFrame, members: DataFrame) -> DataFrame:
         "adopters",
         ratio("adopters", "cohort_size").alias("adoption_rate"),
     )
+
+
+# Weeks after adoption at which repeat use is measured.
+REPEAT_HORIZONS = (1, 4, 12)
+
+
+def feature_repeat_rate(events: DataFrame, horizons=REPEAT_HORIZONS) -> DataFrame:
+    """Share of each feature's new adopters of a week who use the feature
+    again exactly ``k`` weeks later, for each k in ``horizons``.
+
+    Reuses the per-(member, feature) week sets of the adoption plan: one
+    shuffle on (member_id, feature) and a small final aggregation.
+    """
+    per_pair = _keyed(events).where(F.col("event_date").isNotNull()).groupBy("member_id", "feature").agg(
+        F.min(week_start("event_date")).alias("adoption_week"),
+        F.collect_set(week_start("event_date")).alias("weeks"),
+    )
+    flags = [
+        F.array_contains("weeks", F.date_add("adoption_week", 7 * k)).alias(f"w{k}") for k in horizons
+    ]
+    counts = per_pair.select("feature", "adoption_week", *flags).groupBy("feature", "adoption_week").agg(
+        F.count(F.lit(1)).alias("new_adopters"),
+        *[F.count_if(F.col(f"w{k}")).alias(f"returned_w{k}") for k in horizons],
+    )
+    return counts.select(
+        "feature",
+        "adoption_week",
+        "new_adopters",
+        *[f"returned_w{k}" for k in horizons],
+        *[ratio(f"returned_w{k}", "new_adopters").alias(f"repeat_rate_w{k}") for k in horizons],
+    )

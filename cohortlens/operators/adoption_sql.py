@@ -168,3 +168,23 @@ SELECT ad.cohort_week, ad.feature, sz.cohort_size, ad.adopters,
        CAST(ad.adopters AS DOUBLE) / sz.cohort_size AS adoption_rate
 FROM ad JOIN sz USING (cohort_week)
 """
+
+FEATURE_REPEAT_RATE_SQL = """
+WITH mw AS (
+    SELECT DISTINCT member_id, feature, CAST(date_trunc('week', event_date) AS DATE) AS week_start
+    FROM feature_events
+    WHERE member_id IS NOT NULL AND feature IS NOT NULL AND event_date IS NOT NULL
+),
+fw AS (SELECT member_id, feature, min(week_start) AS adoption_week FROM mw GROUP BY 1, 2)
+SELECT fw.feature, fw.adoption_week, count(*) AS new_adopters,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM mw WHERE mw.member_id = fw.member_id
+            AND mw.feature = fw.feature AND mw.week_start = fw.adoption_week + 7)) AS returned_w1,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM mw WHERE mw.member_id = fw.member_id
+            AND mw.feature = fw.feature AND mw.week_start = fw.adoption_week + 28)) AS returned_w4,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM mw WHERE mw.member_id = fw.member_id
+            AND mw.feature = fw.feature AND mw.week_start = fw.adoption_week + 84)) AS returned_w12,
+       CAST(returned_w1 AS DOUBLE) / count(*) AS repeat_rate_w1,
+       CAST(returned_w4 AS DOUBLE) / count(*) AS repeat_rate_w4,
+       CAST(returned_w12 AS DOUBLE) / count(*) AS repeat_rate_w12
+FROM fw GROUP BY fw.feature, fw.adoption_week
+"""

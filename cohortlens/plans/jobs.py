@@ -353,3 +353,7 @@ def export_events(
 ) -> DataFrame:
     """Deliver the export file through ``transport``; resumable from ``work_dir``."""
     return export_job.export_events(_export_lines(spark, source_dir), transport, work_dir, shards=shards)
+
+
+def feature_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ad.feature_repeat_rate(_events(spark, source_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for stored tables, ledgers and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Jobs that store tables need it; set it when building the session.
+    Jobs that store tables need it; set it when building the session. A
+    local-mode session without one gets a fresh temporary folder; on a
+    cluster a machine-local folder would be wrong, so it raises instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="cohortlens-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors; "

@@ -26,6 +26,7 @@ CASES = {
     "feature_co_usage": A.FEATURE_CO_USAGE_SQL,
     "time_to_first_use": A.TIME_TO_FIRST_USE_SQL,
     "cohort_feature_adoption": A.COHORT_FEATURE_ADOPTION_SQL,
+    "feature_repeat_rate": A.FEATURE_REPEAT_RATE_SQL,
     "retention_cohorts": R.RETENTION_COHORTS_SQL,
     "retention_cohorts_rounded": R.RETENTION_COHORTS_ROUNDED_SQL,
     "retention_overall": R.RETENTION_OVERALL_SQL,
