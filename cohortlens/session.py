@@ -15,6 +15,10 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Temporary shared folder per local application, made on first use.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for stored tables, ledgers and checkpoints.
 
@@ -25,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="cohortlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        app = spark.sparkContext.applicationId
+        path = _LOCAL_FALLBACK.setdefault(app, tempfile.mkdtemp(prefix="cohortlens-"))
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors; "
