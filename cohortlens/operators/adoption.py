@@ -1,12 +1,17 @@
 """Weekly feature adoption: unique, new and repeat users per week and feature.
 
-Plan shape. Events are reduced once per (member_id, feature): the earliest
-date and the set of weeks used. The aggregation is partial (map-side), so a
-hot account or a hot feature is folded down before the shuffle, and the set of
-weeks per member and feature is bounded by the calendar, not by the data.
-Exploding that set gives one row per member, feature and week, which the
-final aggregation counts without a distinct (each row is already unique).
-That is two shuffles, no self-join and no Expand of distinct aggregates.
+Plan shape. Two hash aggregations over the events, both combined map-side
+so a hot account or a hot feature is folded down before any shuffle:
+
+- distinct (member_id, feature, week_start) rows, counted per week and
+  feature, give unique users;
+- first use per (member_id, feature), counted per week of first use and
+  feature, gives new adopters.
+
+Every member new in a week has a row that week, so repeat users are unique
+minus new. The two small per-week tables are joined at the end. No join or
+window touches member-level rows, no distinct aggregate is expanded, and no
+aggregation buffers hold sets.
 """
 
 from __future__ import annotations
@@ -37,11 +42,18 @@ def first_use(events: DataFrame) -> DataFrame:
 
 
 def member_feature_weeks(events: DataFrame) -> DataFrame:
-    """One row per (member_id, feature, week_start) with a use that week.
+    """Distinct (member_id, feature, week_start) with a use that week;
+    undated rows give a NULL week_start."""
+    return (
+        _keyed(events)
+        .select("member_id", "feature", week_start("event_date").alias("week_start"))
+        .distinct()
+    )
 
-    Carries ``first_week``, the week of the member's first use of the feature
-    over all history. Undated rows give a NULL ``week_start`` row.
-    """
+
+def member_feature_week_sets(events: DataFrame) -> DataFrame:
+    """One row per (member_id, feature, week_start) used, with the member's
+    first week for the feature (``first_week``), from per-pair week sets."""
     per_pair = _keyed(events).groupBy("member_id", "feature").agg(
         F.min("event_date").alias("first_event_date"),
         F.collect_set(week_start("event_date")).alias("weeks"),
@@ -58,11 +70,26 @@ def member_feature_weeks(events: DataFrame) -> DataFrame:
     )
 
 
-def _adoption_counts(mfw: DataFrame, keys: list[str]) -> DataFrame:
-    return mfw.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("unique_users"),
-        F.count_if(F.col("week_start") == F.col("first_week")).alias("new_adopters"),
-        F.count_if(F.col("week_start") > F.col("first_week")).alias("repeat_users"),
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def _adoption_from_parts(unique: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    joined = _null_safe_keys(unique, new, keys)
+    new_col = F.coalesce(F.col("new_adopters"), F.lit(0)).cast("bigint")
+    return joined.select(
+        *keys,
+        "unique_users",
+        new_col.alias("new_adopters"),
+        F.when(F.col("week_start").isNotNull(), F.col("unique_users") - new_col)
+        .otherwise(F.lit(0))
+        .cast("bigint")
+        .alias("repeat_users"),
     )
 
 
@@ -73,9 +100,16 @@ def weekly_adoption(events: DataFrame) -> DataFrame:
     history) and repeat in every later week, so new + repeat = unique in each
     dated week. Undated events form a NULL week with no new or repeat users.
     """
-    return _adoption_counts(member_feature_weeks(events), ["week_start", "feature"]).select(
-        *ADOPTION_COLUMNS
+    unique = member_feature_weeks(events).groupBy("week_start", "feature").agg(
+        F.count(F.lit(1)).alias("unique_users")
     )
+    new = (
+        first_use(events)
+        .where(F.col("first_event_date").isNotNull())
+        .groupBy(week_start("first_event_date").alias("week_start"), "feature")
+        .agg(F.count(F.lit(1)).alias("new_adopters"))
+    )
+    return _adoption_from_parts(unique, new, ["week_start", "feature"]).select(*ADOPTION_COLUMNS)
 
 
 def weekly_adoption_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -87,7 +121,7 @@ def weekly_adoption_approx(events: DataFrame, lg_config_k: int = 14) -> DataFram
     register sketch (relative error about 0.8% at 14) only for large cells,
     and sketches merge map-side, so no member ids cross the last shuffle.
     """
-    mfw = member_feature_weeks(events)
+    mfw = member_feature_week_sets(events)
     m = F.col("member_id")
 
     def sketch_count(c):
@@ -172,12 +206,26 @@ def adoption_by_segment(events: DataFrame, members: DataFrame, segment: str) ->
 
     First use stays per member and feature over all history. A member counts
     under every distinct value its member rows carry; members unknown to
-    ``members`` count under NULL.
+    ``members`` count under NULL. Built like ``weekly_adoption``: unique
+    users from distinct member-feature-weeks, new adopters from first use,
+    each joined to the member's segments on member_id.
     """
-    mfw = member_feature_weeks(events)
     seg = member_segments(members, segment)
-    joined = mfw.join(seg, "member_id", "left")
-    return _adoption_counts(joined, ["week_start", "feature", segment]).select(
+    unique = (
+        member_feature_weeks(events)
+        .join(seg, "member_id", "left")
+        .groupBy("week_start", "feature", segment)
+        .agg(F.count(F.lit(1)).alias("unique_users"))
+    )
+    new = (
+        first_use(events)
+        .where(F.col("first_event_date").isNotNull())
+        .join(seg, "member_id", "left")
+        .groupBy(week_start("first_event_date").alias("week_start"), "feature", segment)
+        .agg(F.count(F.lit(1)).alias("new_adopters"))
+    )
+    keys = ["week_start", "feature", segment]
+    return _adoption_from_parts(unique, new, keys).select(
         "week_start", "feature", segment, "unique_users", "new_adopters", "repeat_users"
     )
 
