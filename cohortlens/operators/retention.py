@@ -1,13 +1,14 @@
 """Point-in-time retention per signup cohort, and its rollups.
 
-Plan shape. Activity is reduced to one row per member holding the set of its
-active dates (a partial aggregation, bounded by the calendar), and member rows
-are joined to it on member_id. Both sides are hash-partitioned on member_id,
-so the per-member window flags and the member-level reduction that follows
-run without another shuffle; only the final per-cohort counts move, already
-partially aggregated. Nothing is broadcast by force: members grow with the
-data, and adaptive execution converts the join at run time when a side is
-measured small.
+Plan shape. Member rows are left-joined to activity on member_id with the
+span of all windows (days 6 to 92 after that row's signup) in the join
+condition, so at most 13 activity days per member row survive the join and
+inactive members stay. Both sides are hash-partitioned on member_id, so the
+per-member flags (OR-ed, which also absorbs repeated activity rows) reduce
+without another shuffle; only the final per-cohort counts move, partially
+aggregated. All aggregation is hash-based. Nothing is broadcast by force:
+members grow with the data, and adaptive execution converts the join at run
+time when a side is measured small.
 """
 
 from __future__ import annotations
@@ -40,12 +41,6 @@ def active_dates(activity: DataFrame) -> DataFrame:
     )
 
 
-def _window_flag(lo: int, hi: int):
-    return F.exists(
-        "active_dates", lambda d: F.datediff(d, F.col("signup_date")).between(lo, hi)
-    )
-
-
 def member_retention_flags(
     members: DataFrame,
     activity: DataFrame,
@@ -60,14 +55,21 @@ def member_retention_flags(
     so that a group of only NULL ids still exists (with size 0).
     """
     by = list(by)
-    rows = members.select("member_id", *by, "signup_date").join(
-        active_dates(activity), "member_id", "left"
+    lo = min(w[0] for w in windows.values())
+    hi = max(w[1] for w in windows.values())
+    act = activity.where(F.col("member_id").isNotNull() & F.col("metric_date").isNotNull()).select(
+        F.col("member_id").alias("_a_member_id"), "metric_date"
+    )
+    rows = members.select("member_id", *by, "signup_date")
+    offset = F.datediff("metric_date", "signup_date")
+    joined = rows.join(
+        act, (F.col("member_id") == F.col("_a_member_id")) & offset.between(lo, hi), "left"
     )
-    flagged = rows.select(
+    flagged = joined.select(
         "member_id",
         *by,
         week_start("signup_date").alias("cohort_week"),
-        *[_window_flag(lo, hi).alias(f"d{n}") for n, (lo, hi) in windows.items()],
+        *[offset.between(a, b).alias(f"d{n}") for n, (a, b) in windows.items()],
     )
     return flagged.groupBy(*by, "cohort_week", "member_id").agg(
         *[F.bool_or(f"d{n}").alias(f"d{n}") for n in windows]
