@@ -104,3 +104,48 @@ def test_stream_event_export(spark, scratch):
     assert rows_of_spark(got.drop("batch_id")) == rows_of_spark(want)
     n_requests = got.select("batch_id").distinct().count()
     assert n_requests == len([n for n in os.listdir(sent) if n.endswith(".json")])
+
+
+def test_stream_event_dedup_late_copies_and_nulls(spark, scratch):
+    """Copies within one batch keep the earliest received_at; a copy arriving
+    in a later run after a restart does not pass again; NULL fields count as
+    equal; text differing only in case stays distinct."""
+    import datetime as dt
+
+    base = os.path.join(scratch, "stream-dedup-late")
+    folder, out, cp = (os.path.join(base, n) for n in ("source", "out", "cp"))
+    schema = "member_id bigint, event_date date, feature string, event_name string, received_at timestamp"
+    day = dt.date(2024, 3, 4)
+
+    def at(h):
+        return dt.datetime(2024, 3, 4, h, tzinfo=dt.timezone.utc)
+
+    first = [
+        (1, day, "coach", "open", at(9)),
+        (1, day, "coach", "open", at(7)),
+        (1, day, "Coach", "open", at(8)),
+        (None, day, "coach", None, at(6)),
+        (None, day, "coach", None, at(10)),
+    ]
+    later = [
+        (1, day, "coach", "open", at(11)),
+        (None, day, "coach", None, at(12)),
+        (2, day, "coach", "open", at(13)),
+    ]
+    for rows in (first, later):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = read_table_stream(spark, folder, "feature_events", max_files_per_trigger=1)
+        events.stream_event_dedup(stream, out, cp).awaitTermination()
+    got = rows_of_spark(events.dedup_output(spark, out))
+    want = rows_of_spark(
+        spark.createDataFrame(
+            [
+                (1, day, "coach", "open", at(7)),
+                (1, day, "Coach", "open", at(8)),
+                (None, day, "coach", None, at(6)),
+                (2, day, "coach", "open", at(13)),
+            ],
+            schema,
+        )
+    )
+    assert got == want
