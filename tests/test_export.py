@@ -10,13 +10,14 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.operators import export as ex
 from cohortlens.operators import export_sql as X
 from cohortlens.plans import jobs
 from cohortlens.sources.export_file import events_csv_fields, read_events_csv
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
 EVENTS_SCHEMA = "member_id bigint, event_date date, feature string, event_name string, received_at timestamp"
 
@@ -63,6 +64,43 @@ def test_dedup_prefers_first_feature_on_key_collision(spark):
     assert [(r["n_rows"], r["n_variants"]) for r in coll] == [(3, 2)]
 
 
+def test_dedup_equals_brute_force_min_over_records(spark):
+    """Keys built from features with underscores, empty and non-ASCII text,
+    negative member ids and dates at both ends of the calendar; the kept
+    record equals the least whole record per key."""
+    d = dt.date(2024, 3, 1)
+    rows = [
+        (7, d, "a_b_c", "d", None),
+        (7, d, "a_b", "c_d", None),
+        (7, d, "a", "b_c_d", None),
+        (7, d, "", "a_b_c_d", None),
+        (-3, d, "zone_é", "ü_x", None),
+        (-3, d, "zone", "é_ü_x", None),
+        (-3, d, "zone_é_ü", "x", None),
+        (5, dt.date(1, 1, 1), "x_y", "z", None),
+        (5, dt.date(1, 1, 1), "x", "y_z", None),
+        (5, dt.date(9999, 12, 31), "🏃_run", "go", None),
+        (5, dt.date(9999, 12, 31), "🏃", "run_go", None),
+        (5, dt.date(9999, 12, 31), "🏃", "run_go", None),
+    ]
+    ev = spark.createDataFrame(rows, EVENTS_SCHEMA)
+    # a colliding pair dated before year 1
+    early = spark.range(1).selectExpr(
+        "5L AS member_id", "date_sub(DATE'0001-01-01', 366) AS event_date",
+        "'x_y' AS feature", "'z' AS event_name", "CAST(NULL AS TIMESTAMP) AS received_at",
+    )
+    ev = ev.unionByName(early).unionByName(early.selectExpr(
+        "member_id", "event_date", "'x' AS feature", "'y_z' AS event_name", "received_at"
+    ))
+    payloads = ex.event_payloads(ev)
+    brute = payloads.groupBy("insert_id").agg(
+        F.min(F.struct(
+            F.col("event_properties.feature").alias("f"), "event_type", "user_id", "time"
+        )).alias("r")
+    ).selectExpr("r.user_id", "r.event_type", "r.time", "insert_id", "named_struct('feature', r.f)")
+    assert rows_of_spark(ex.event_dedup(payloads)) == rows_of_spark(brute)
+
+
 @pytest.mark.parametrize("n,sizes", [(0, []), (9, [9]), (10, [10]), (23, [10, 10, 3])])
 def test_single_shard_batch_sizes(spark, n, sizes):
     rows = [(i, dt.date(2024, 1, 1), "coaching", "open", None) for i in range(n)]

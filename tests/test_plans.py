@@ -51,3 +51,9 @@ def test_retention_has_no_forced_broadcast_of_members(spark):
     df = jobs.retention_cohorts(spark, data_dir("sf0.001"))
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in logical.lower()
+
+
+def test_event_dedup_is_one_hash_aggregated_shuffle(spark):
+    plan = _plan(jobs.event_dedup(spark, data_dir("sf0.001")))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
