@@ -1,12 +1,15 @@
 """Point-in-time retention per signup cohort, and its rollups.
 
-Plan shape. Member rows are left-joined to activity on member_id with the
-span of all windows (days 6 to 92 after that row's signup) in the join
-condition, so at most 13 activity days per member row survive the join and
-inactive members stay. Both sides are hash-partitioned on member_id, so the
-per-member flags (OR-ed, which also absorbs repeated activity rows) reduce
-without another shuffle; only the final per-cohort counts move, partially
-aggregated. All aggregation is hash-based. Nothing is broadcast by force:
+Plan shape. Activity is first reduced to distinct (member_id, date) rows,
+a hash aggregation combined map-side and partitioned on both columns, so a
+member holding a large share of all rows is folded to at most one row per
+day and spread by date before anything is keyed by member alone. Member
+rows are then left-joined to those days on member_id with the span of all
+windows (days 6 to 92 after that row's signup) in the join condition, so at
+most 13 activity days per member row survive the join and inactive members
+stay. Both join sides are hash-partitioned on member_id, so the per-member
+flags reduce without another shuffle; only the final per-cohort counts move,
+partially aggregated. All aggregation is hash-based. Nothing is broadcast by force:
 members grow with the data, and adaptive execution converts the join at run
 time when a side is measured small.
 """
@@ -57,8 +60,12 @@ def member_retention_flags(
     by = list(by)
     lo = min(w[0] for w in windows.values())
     hi = max(w[1] for w in windows.values())
-    act = activity.where(F.col("member_id").isNotNull() & F.col("metric_date").isNotNull()).select(
-        F.col("member_id").alias("_a_member_id"), "metric_date"
+    # distinct member-days, combined map-side and hashed on both columns, so
+    # repeated rows of a hot member are folded and spread before the join
+    act = (
+        activity.where(F.col("member_id").isNotNull() & F.col("metric_date").isNotNull())
+        .select(F.col("member_id").alias("_a_member_id"), "metric_date")
+        .distinct()
     )
     rows = members.select("member_id", *by, "signup_date")
     offset = F.datediff("metric_date", "signup_date")

@@ -57,3 +57,10 @@ def test_event_dedup_is_one_hash_aggregated_shuffle(spark):
     plan = _plan(jobs.event_dedup(spark, data_dir("sf0.001")))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_retention_folds_activity_to_member_days_before_the_join(spark):
+    """A member with a large share of activity rows must not reach the
+    member_id join as raw rows: distinct member-days are formed first."""
+    plan = _plan(jobs.retention_cohorts(spark, data_dir("sf0.001")))
+    assert re.search(r"HashAggregate\(keys=\[_a_member_id#\d+L, metric_date#\d+\]", plan), plan
