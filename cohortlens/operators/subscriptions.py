@@ -1,6 +1,8 @@
 """Subscriptions: plan in force on a date, merged periods, plan changes and
-lapses. All work is keyed by member, so every window is partitioned by
-member_id (a member has few subscription rows)."""
+lapses. Work is keyed by member. Ordered windows run only over rows already
+folded to one per member and calendar day, and first-row picks are
+row_number() = 1 filters, which Spark limits per member before the shuffle,
+so a member with very many subscription rows does not pin one task."""
 
 from __future__ import annotations
 
@@ -81,38 +83,81 @@ def current_subscription(subscriptions: DataFrame, as_of: dt.date | None = None)
 
 def subscription_periods(subscriptions: DataFrame) -> DataFrame:
     """Chain overlapping or touching updates of one member and plan into
-    continuous periods (gaps-and-islands over a running maximum end date)."""
+    continuous periods (gaps-and-islands over a running maximum end date).
+
+    Rows sharing a start date always land in one period (each reaches at
+    least its own start), so they are first folded to one row per
+    (member, plan, start date) by hash aggregation. The ordered window then
+    holds at most one row per calendar day of a member and plan, however
+    many updates a single member has.
+    """
     rows = subscriptions.where(
         F.col("start_date").isNotNull()
         & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
     ).distinct()
     open_end = F.lit(dt.date(9999, 12, 31))
-    reach = F.coalesce("end_date", open_end)
-    w = Window.partitionBy("member_id", "plan_type").orderBy("start_date", reach)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_reach = F.max(reach).over(before)
-    flagged = rows.withColumn(
+    days = rows.groupBy("member_id", "plan_type", "start_date").agg(
+        F.max(F.coalesce("end_date", open_end)).alias("_reach"),
+        F.max("end_date").alias("_last_end"),
+        F.bool_or(F.col("end_date").isNull()).alias("_open"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    w = Window.partitionBy("member_id", "plan_type").orderBy("start_date")
+    prev_reach = F.max("_reach").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = days.withColumn(
         "_new", (prev_reach.isNull() | (F.datediff("start_date", prev_reach) > 1)).cast("int")
     )
-    numbered = flagged.withColumn("_period", F.sum("_new").over(upto))
+    numbered = flagged.withColumn(
+        "_period", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
     return numbered.groupBy("member_id", "plan_type", "_period").agg(
         F.min("start_date").alias("period_start"),
-        F.when(F.count_if(F.col("end_date").isNull()) > 0, F.lit(None).cast("date"))
-        .otherwise(F.max("end_date"))
-        .alias("period_end"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.when(F.bool_or("_open"), F.lit(None).cast("date")).otherwise(F.max("_last_end")).alias("period_end"),
+        F.sum("_n").cast("bigint").alias("n_rows"),
     ).drop("_period")
 
 
 def plan_changes(subscriptions: DataFrame) -> DataFrame:
-    """Monthly counts of changes between consecutive plans of a member."""
-    rows = subscriptions.where(F.col("start_date").isNotNull()).distinct()
-    w = Window.partitionBy("member_id").orderBy("start_date", "plan_type")
-    with_prev = rows.select("start_date", "plan_type", F.lag("plan_type").over(w).alias("from_plan"))
+    """Monthly counts of changes between consecutive plans of a member.
+
+    A member's distinct rows are ordered by start date, then plan (NULL
+    first); each neighbour pair with two different non-NULL plans is a change
+    dated at the later row. Per (member, start date) the distinct plans are
+    gathered in order (bounded by the plan list), which yields the changes
+    inside that day; the change into a day comes from the previous day's
+    last plan, a window over at most one row per calendar day of a member.
+    """
+    plans = (
+        subscriptions.where(F.col("start_date").isNotNull())
+        .select("member_id", "start_date", "plan_type")
+        .distinct()
+    )
+    days = plans.groupBy("member_id", "start_date").agg(
+        F.sort_array(F.collect_list("plan_type")).alias("_plans"),
+        F.bool_or(F.col("plan_type").isNull()).alias("_has_null"),
+    )
+    first = F.when(~F.col("_has_null"), F.get(F.col("_plans"), 0))
+    last = F.try_element_at(F.col("_plans"), F.lit(-1))
+    w = Window.partitionBy("member_id").orderBy("start_date")
+    across = days.select(
+        "start_date", F.lag(last).over(w).alias("from_plan"), first.alias("to_plan")
+    )
+    n_pairs = F.greatest(F.size("_plans") - 1, F.lit(0))
+    within = days.select(
+        "start_date",
+        F.inline(
+            F.arrays_zip(
+                F.slice("_plans", 1, n_pairs).alias("from_plan"),
+                F.slice("_plans", 2, n_pairs).alias("to_plan"),
+            )
+        ),
+    )
+    changes = across.unionByName(within)
     return (
-        with_prev.where(F.col("from_plan").isNotNull() & (F.col("from_plan") != F.col("plan_type")))
-        .groupBy(month_start("start_date").alias("month"), "from_plan", F.col("plan_type").alias("to_plan"))
+        changes.where(
+            F.col("from_plan").isNotNull() & F.col("to_plan").isNotNull() & (F.col("from_plan") != F.col("to_plan"))
+        )
+        .groupBy(month_start("start_date").alias("month"), "from_plan", "to_plan")
         .agg(F.count(F.lit(1)).alias("n_changes"))
     )
 
