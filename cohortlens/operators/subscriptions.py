@@ -22,13 +22,18 @@ def plan_at_signup(members: DataFrame, subscriptions: DataFrame) -> DataFrame:
     latest start wins, ties to the plan first in code-point order.
     """
     keys = members.where(F.col("member_id").isNotNull()).select("member_id", "signup_date").distinct()
-    subs = subscriptions.where(F.col("start_date").isNotNull()).select(
-        F.col("member_id").alias("s_member_id"), "plan_type", "start_date", "end_date"
+    # whether a (member, plan, start) has a row in force on a date depends
+    # only on its furthest end, so rows fold to one per key (map-side)
+    # before the member_id join; an open end reaches every date
+    subs = (
+        subscriptions.where(F.col("start_date").isNotNull())
+        .groupBy(F.col("member_id").alias("s_member_id"), "plan_type", "start_date")
+        .agg(F.max(F.coalesce("end_date", F.lit(dt.date(9999, 12, 31)))).alias("reach"))
     )
     cond = (
         (keys.member_id == subs.s_member_id)
         & (subs.start_date <= keys.signup_date)
-        & (subs.end_date.isNull() | (subs.end_date >= keys.signup_date))
+        & (subs.reach >= keys.signup_date)
     )
     order = F.when(
         F.col("start_date").isNotNull(),
