@@ -132,32 +132,27 @@ def plan_changes(subscriptions: DataFrame) -> DataFrame:
     inside that day; the change into a day comes from the previous day's
     last plan, a window over at most one row per calendar day of a member.
     """
-    plans = (
+    days = (
         subscriptions.where(F.col("start_date").isNotNull())
-        .select("member_id", "start_date", "plan_type")
-        .distinct()
-    )
-    days = plans.groupBy("member_id", "start_date").agg(
-        F.sort_array(F.collect_list("plan_type")).alias("_plans"),
-        F.bool_or(F.col("plan_type").isNull()).alias("_has_null"),
+        .groupBy("member_id", "start_date")
+        .agg(
+            F.sort_array(F.collect_set("plan_type")).alias("_plans"),
+            F.bool_or(F.col("plan_type").isNull()).alias("_has_null"),
+        )
     )
     first = F.when(~F.col("_has_null"), F.get(F.col("_plans"), 0))
     last = F.try_element_at(F.col("_plans"), F.lit(-1))
     w = Window.partitionBy("member_id").orderBy("start_date")
-    across = days.select(
-        "start_date", F.lag(last).over(w).alias("from_plan"), first.alias("to_plan")
-    )
     n_pairs = F.greatest(F.size("_plans") - 1, F.lit(0))
-    within = days.select(
-        "start_date",
-        F.inline(
-            F.arrays_zip(
-                F.slice("_plans", 1, n_pairs).alias("from_plan"),
-                F.slice("_plans", 2, n_pairs).alias("to_plan"),
-            )
+    # the change into the day, then the changes inside it
+    pairs = F.concat(
+        F.array(F.struct(F.col("_prev_last").alias("from_plan"), first.alias("to_plan"))),
+        F.arrays_zip(
+            F.slice("_plans", 1, n_pairs).alias("from_plan"),
+            F.slice("_plans", 2, n_pairs).alias("to_plan"),
         ),
     )
-    changes = across.unionByName(within)
+    changes = days.withColumn("_prev_last", F.lag(last).over(w)).select("start_date", F.inline(pairs))
     return (
         changes.where(
             F.col("from_plan").isNotNull() & F.col("to_plan").isNotNull() & (F.col("from_plan") != F.col("to_plan"))
