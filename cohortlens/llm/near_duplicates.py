@@ -25,6 +25,7 @@ SIDE_KEYS = 8
 KEY_HASHES = 3
 #: Shingles hashed at a time, so that a very long text needs no more memory.
 STRIDE = 1 << 13
+BLOCK_SHINGLES = 1 << 19
 
 _PRINT_SCHEMA = "doc_id long, n_shingles long, digest_a long, digest_b long, left array<long>, right array<long>"
 
@@ -116,11 +117,11 @@ def _linked_classes(docs: DataFrame, buckets: DataFrame, percent: int) -> DataFr
     """(rep, component) of the texts in buckets.
 
     A bucket may hold a large part of all texts, so its pairs are not listed.
-    The first round compares each bucket's members with its smallest. Members
-    left outside its main class then serve as pivots that all members of other
-    classes are compared with: first about 4 a bucket, then 16, 64 and so on,
-    until each has served or joined. Only then can a link between two classes
-    no longer exist. Members of one class are never compared again.
+    First each bucket's members are compared with its most central one, which
+    meets the most texts over all buckets: among edited copies of a text, that
+    is the text itself. A link can then only be missing where a member is
+    outside the central one's class; such outsiders are compared with all
+    members, block by block.
     """
     reps = buckets.select("rep").distinct()
     sets = (
@@ -129,43 +130,71 @@ def _linked_classes(docs: DataFrame, buckets: DataFrame, percent: int) -> DataFr
         .mapInArrow(_sets, "rep long, n long, shingles binary")
     )
     sets = settled(sets)
-    classes = settled(reps.withColumn("component", F.col("rep")))
-    compared, pivots = None, 1
-    while True:
-        placed = buckets.join(classes, "rep")
-        mains = placed.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other"))
-        placed = placed.join(mains.where("main < other").select("bucket", "main"), "bucket")
-        outside = F.col("component") != F.col("main")
-        counts = placed.groupBy("bucket").agg(F.count_if(outside).alias("outsiders"))
-        if pivots == 1:
-            chosen = placed.where("rep = main")
-        else:
-            turn = F.pmod(F.xxhash64("rep", F.lit(pivots)), F.col("outsiders"))
-            chosen = placed.where(outside).join(counts, "bucket").where(turn < pivots)
-        chosen = chosen.select("bucket", F.col("rep").alias("pivot"), F.col("component").alias("pivot_component"))
-        pairs = (
-            placed.join(chosen, "bucket").where("component != pivot_component")
-            .select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = settled(pairs)
-        most = counts.agg(F.max("outsiders")).first()[0]
-        if most is None:
-            return classes
-        linked = _confirmed(pairs, sets, percent)
-        of = classes.select(F.col("rep"), F.col("component"))
-        joined = connected_components(
-            linked.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b")
-            .select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-        ).toDF("component", "joined")
-        classes = settled(
-            classes.join(joined, "component", "left").select("rep", F.coalesce("joined", "component").alias("component"))
-        )
-        if pivots >= most:
-            return classes
-        compared = pairs if compared is None else compared.union(pairs)
-        pivots *= 4
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
+    # The hash in the low bits makes the most central member the only one.
+    central = F.shiftleft(F.sum("size"), 20) + F.pmod(F.xxhash64("rep"), F.lit(1 << 20))
+    weights = buckets.join(sizes, "bucket").groupBy("rep").agg(central.alias("central"))
+    placed = buckets.join(weights, "rep")
+    centres = placed.groupBy("bucket").agg(F.max("central").alias("central"))
+    centres = settled(placed.join(centres, ["bucket", "central"]).select("bucket", F.col("rep").alias("centre")))
+
+    pairs = (
+        buckets.join(centres, "bucket").where("rep != centre")
+        .select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
+    )
+    classes = reps.select("rep", F.col("rep").alias("component"))
+    classes = settled(_merged(classes, _confirmed(pairs, sets, percent)))
+    return _merged(classes, _outside_links(buckets, centres, classes, sets, percent))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """classes joined by links between their components."""
+    joined = connected_components(links).toDF("component", "joined")
+    return classes.join(joined, "component", "left").select("rep", F.coalesce("joined", "component").alias("component"))
+
+
+def _outside_links(buckets: DataFrame, centres: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components, from buckets whose members are not all in their central member's class.
+
+    Buckets with the same central class make up one group. Its outsiders and
+    its members are each dealt to blocks of about BLOCK_SHINGLES shingles, and
+    each block of outsiders meets each block of members in a task of its own.
+    """
+    groups = centres.join(classes.toDF("centre", "around"), "centre").select("bucket", "around")
+    placed = settled(buckets.join(groups, "bucket").join(classes, "rep").select("around", "rep", "component").distinct())
+    outside = placed.where("component != around")
+    blocks = [
+        x.join(sets.select("rep", "n"), "rep").groupBy("around").agg((F.floor(F.sum("n") / BLOCK_SHINGLES) + 1).alias(name))
+        for x, name in ((outside, "outside_blocks"), (placed, "member_blocks"))
+    ]
+    blocks = settled(blocks[0].join(blocks[1], "around"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        met = F.explode(F.sequence(F.lit(1).cast("long"), f"{other}_blocks")).alias(f"{other}_block")
+        block = (F.pmod(F.xxhash64("rep"), F.col(f"{own}_blocks")) + 1).alias(f"{own}_block")
+        return rows.join(blocks, "around").join(sets, "rep").select("around", "component", "n", "shingles", F.lit(own == "outside").alias("is_outside"), block, met)
+
+    def compare(block: pa.Table) -> pa.Table:
+        asks = np.array(block.column("is_outside"))
+        components, lengths = np.array(block.column("component")), np.array(block.column("n"))
+        found = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in block.column("shingles")]
+        members = np.flatnonzero(~asks)
+        shingles = np.concatenate([found[k] for k in members] or [np.zeros(0, np.uint64)])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], np.repeat(np.arange(len(members)), lengths[members])[order]
+        links = set()
+        for k in np.flatnonzero(asks):
+            low, high = (np.searchsorted(shingles, found[k], side) for side in ("left", "right"))
+            at = np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())
+            common = np.bincount(owners[at], minlength=len(members))
+            linked = 100 * common >= percent * (lengths[k] + lengths[members] - common)
+            links |= {(int(components[k]), int(x)) for x in np.unique(components[members[linked]]) if x != components[k]}
+        return pa.table([pa.array([x[side] for x in links], pa.int64()) for side in (0, 1)], names=["a", "b"])
+
+    return (
+        dealt(outside, "outside", "member").unionByName(dealt(placed, "member", "outside"))
+        .groupBy("around", "outside_block", "member_block").applyInArrow(compare, "a long, b long")
+    )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
