@@ -55,7 +55,8 @@ def predict_languages(
             found = [_posterior(value, model.value) for value in batch]
             yield pd.DataFrame({"lang_pred": [labels[k] for k, _ in found], "score": [p for _, p in found]})
 
-    guess = F.when(_has_letter(text), predicted(F.col(text)))
+    # Spark repeats a deterministic function in each filter on its result.
+    guess = F.when(_has_letter(text), predicted.asNondeterministic()(F.col(text)))
     return docs.withColumn("_guess", guess).select(
         *docs.columns,
         F.coalesce("_guess.lang_pred", F.lit(UNDETERMINED)).alias("lang_pred"),
