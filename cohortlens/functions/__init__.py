@@ -1,7 +1,6 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from cohortlens.functions.dates import (
-    days_between,
     epoch_millis_of_date,
     month_start,
     week_start,
@@ -13,7 +12,6 @@ from cohortlens.functions.ratios import (
 )
 
 __all__ = [
-    "days_between",
     "epoch_millis_of_date",
     "month_start",
     "percent_label_half_even",

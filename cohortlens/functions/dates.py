@@ -22,11 +22,6 @@ def month_start(d) -> Column:
     return F.trunc(_col(d), "month")
 
 
-def days_between(later, earlier) -> Column:
-    """Whole days from ``earlier`` to ``later`` (INT, negative if reversed)."""
-    return F.datediff(_col(later), _col(earlier))
-
-
 def epoch_millis_of_date(d) -> Column:
     """Midnight UTC of a DATE in epoch milliseconds (BIGINT)."""
     return F.unix_date(_col(d)).cast("bigint") * F.lit(MILLIS_PER_DAY).cast("bigint")

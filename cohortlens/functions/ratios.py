@@ -15,6 +15,11 @@ def ratio(num, den) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+def _whole_quotient(n: Column, d: Column) -> Column:
+    """``n / d`` without its fraction, exact for any size; NULL when ``d`` is 0."""
+    return F.call_function("div", n - F.try_mod(n, d), F.nullif(d, F.lit(0)))
+
+
 def ratio_rounded_half_up(num, den, digits: int = 3) -> Column:
     """``num / den`` rounded to ``digits`` places, exact halves up.
 
@@ -25,8 +30,7 @@ def ratio_rounded_half_up(num, den, digits: int = 3) -> Column:
     n = _col(num).cast("bigint")
     d = _col(den).cast("bigint")
     # floor((scale * n / d) + 1/2) == (2 * scale * n + d) div (2 * d)
-    q = F.floor((n * (2 * scale) + d).cast("decimal(38,0)") / (d * 2).cast("decimal(38,0)"))
-    return F.when(d > 0, q.cast("double") / F.lit(float(scale)))
+    return F.when(d > 0, _whole_quotient(n * (2 * scale) + d, d * 2).cast("double") / F.lit(float(scale)))
 
 
 def percent_label_half_even(num, den) -> Column:
@@ -34,7 +38,7 @@ def percent_label_half_even(num, den) -> Column:
     followed by ``%`` ("12%" for 1/8). NULL when ``den`` is 0 or NULL."""
     n = _col(num).cast("bigint") * 100
     d = _col(den).cast("bigint")
-    q = F.floor(n.cast("decimal(38,0)") / d.cast("decimal(38,0)")).cast("bigint")
+    q = _whole_quotient(n, d)
     r = n - q * d
     twice = r * 2
     rounded = (

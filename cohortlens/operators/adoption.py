@@ -1,17 +1,9 @@
 """Weekly feature adoption: unique, new and repeat users per week and feature.
 
-Plan shape. Two hash aggregations over the events, both combined map-side
-so a hot account or a hot feature is folded down before any shuffle:
-
-- distinct (member_id, feature, week_start) rows, counted per week and
-  feature, give unique users;
-- first use per (member_id, feature), counted per week of first use and
-  feature, gives new adopters.
-
-Every member new in a week has a row that week, so repeat users are unique
-minus new. The two small per-week tables are joined at the end. No join or
-window touches member-level rows, no distinct aggregate is expanded, and no
-aggregation buffers hold sets.
+Plan shape. One scan of the events is folded map-side to distinct (member_id,
+feature, week_start) rows, so a hot account or a hot feature has at most one
+row per week before any shuffle. A window over these few rows finds each
+pair's first week, and one more aggregation counts users per week and feature.
 """
 
 from __future__ import annotations
@@ -70,27 +62,19 @@ def member_feature_week_sets(events: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+def _count_users(weeks: DataFrame, keys: list[str]) -> DataFrame:
+    """Unique, new and repeat users per key, from distinct member weeks with first_week."""
+    return weeks.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("unique_users"),
+        F.count_if(F.col("week_start") == F.col("first_week")).alias("new_adopters"),
+        F.count_if(F.col("week_start") > F.col("first_week")).alias("repeat_users"),
+    )
 
 
-def _adoption_from_parts(unique: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    joined = _null_safe_keys(unique, new, keys)
-    new_col = F.coalesce(F.col("new_adopters"), F.lit(0)).cast("bigint")
-    return joined.select(
-        *keys,
-        "unique_users",
-        new_col.alias("new_adopters"),
-        F.when(F.col("week_start").isNotNull(), F.col("unique_users") - new_col)
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("repeat_users"),
-    )
+def _weeks_since_first_use(events: DataFrame) -> DataFrame:
+    """``member_feature_weeks`` with the member's first week for the feature."""
+    pair = Window.partitionBy("member_id", "feature")
+    return member_feature_weeks(events).withColumn("first_week", F.min("week_start").over(pair))
 
 
 def weekly_adoption(events: DataFrame) -> DataFrame:
@@ -100,16 +84,7 @@ def weekly_adoption(events: DataFrame) -> DataFrame:
     history) and repeat in every later week, so new + repeat = unique in each
     dated week. Undated events form a NULL week with no new or repeat users.
     """
-    unique = member_feature_weeks(events).groupBy("week_start", "feature").agg(
-        F.count(F.lit(1)).alias("unique_users")
-    )
-    new = (
-        first_use(events)
-        .where(F.col("first_event_date").isNotNull())
-        .groupBy(week_start("first_event_date").alias("week_start"), "feature")
-        .agg(F.count(F.lit(1)).alias("new_adopters"))
-    )
-    return _adoption_from_parts(unique, new, ["week_start", "feature"]).select(*ADOPTION_COLUMNS)
+    return _count_users(_weeks_since_first_use(events), ["week_start", "feature"]).select(*ADOPTION_COLUMNS)
 
 
 def weekly_adoption_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -206,28 +181,10 @@ def adoption_by_segment(events: DataFrame, members: DataFrame, segment: str) ->
 
     First use stays per member and feature over all history. A member counts
     under every distinct value its member rows carry; members unknown to
-    ``members`` count under NULL. Built like ``weekly_adoption``: unique
-    users from distinct member-feature-weeks, new adopters from first use,
-    each joined to the member's segments on member_id.
+    ``members`` count under NULL.
     """
-    seg = member_segments(members, segment)
-    unique = (
-        member_feature_weeks(events)
-        .join(seg, "member_id", "left")
-        .groupBy("week_start", "feature", segment)
-        .agg(F.count(F.lit(1)).alias("unique_users"))
-    )
-    new = (
-        first_use(events)
-        .where(F.col("first_event_date").isNotNull())
-        .join(seg, "member_id", "left")
-        .groupBy(week_start("first_event_date").alias("week_start"), "feature", segment)
-        .agg(F.count(F.lit(1)).alias("new_adopters"))
-    )
-    keys = ["week_start", "feature", segment]
-    return _adoption_from_parts(unique, new, keys).select(
-        "week_start", "feature", segment, "unique_users", "new_adopters", "repeat_users"
-    )
+    weeks = _weeks_since_first_use(events).join(member_segments(members, segment), "member_id", "left")
+    return _count_users(weeks, ["week_start", "feature", segment])
 
 
 def feature_cumulative_adopters(adoption: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ def retention_curves(by_plan: DataFrame, plans=CURVE_PLANS, windows=RETENTION_WI
         F.struct(F.lit(0).alias("day"), F.lit(1.0).alias("rate")),
         *[F.struct(F.lit(n).alias("day"), F.col(f"retention_d{n}").alias("rate")) for n in windows],
     )
-    label = F.concat(F.upper(F.substring("plan_type", 1, 1)), F.substring("plan_type", 2, 1 << 20))
+    label = F.concat(F.upper(F.substring("plan_type", 1, 1)), F.substr("plan_type", F.lit(2)))
     return by_plan.where(F.col("plan_type").isin(list(plans))).select(
         "plan_type", label.alias("plan_label"), F.inline(points)
     )

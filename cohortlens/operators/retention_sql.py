@@ -1,37 +1,25 @@
-"""Reference SQL for the retention jobs: members left-joined to raw activity
-with the windows as CASE expressions inside distinct counts, as the plain
-query would say it. Run on DuckDB by the tests against the Spark plans."""
+"""Reference SQL for the retention jobs: one row per member and horizon reached,
+counted beside the cohort sizes. Run on DuckDB by the tests against the Spark plans."""
+
 
 def retention_cohorts_sql(member_rows: str = "SELECT * FROM members", plan_col: str = "plan_type") -> str:
     """Retention per plan column, channel and signup week over ``member_rows``."""
+    cohort = f"{plan_col}, acquisition_channel, CAST(date_trunc('week', signup_date) AS DATE) AS cohort_week"
+    counts = ", ".join(f"count(DISTINCT member_id) FILTER (WHERE horizon = {n}) AS active_d{n}" for n in (7, 30, 90))
+    rates = ", ".join(f"CAST(active_d{n} AS DOUBLE) / NULLIF(cohort_size, 0) AS retention_d{n}" for n in (7, 30, 90))
     return f"""
-WITH mem AS (
-    SELECT member_id, {plan_col}, acquisition_channel, signup_date,
-           CAST(date_trunc('week', signup_date) AS DATE) AS cohort_week
-    FROM ({member_rows}) src
-),
-act AS (
-    SELECT member_id, metric_date FROM daily_metrics
-    WHERE member_id IS NOT NULL AND metric_date IS NOT NULL
-),
-r AS (
-    SELECT m.{plan_col}, m.acquisition_channel, m.cohort_week,
-           count(DISTINCT m.member_id) AS cohort_size,
-           count(DISTINCT CASE WHEN a.metric_date BETWEEN m.signup_date + 6 AND m.signup_date + 8
-                               THEN m.member_id END) AS active_d7,
-           count(DISTINCT CASE WHEN a.metric_date BETWEEN m.signup_date + 28 AND m.signup_date + 32
-                               THEN m.member_id END) AS active_d30,
-           count(DISTINCT CASE WHEN a.metric_date BETWEEN m.signup_date + 88 AND m.signup_date + 92
-                               THEN m.member_id END) AS active_d90
-    FROM mem m LEFT JOIN act a ON a.member_id = m.member_id
-    GROUP BY m.{plan_col}, m.acquisition_channel, m.cohort_week
+SELECT *, {rates} FROM (
+    SELECT {plan_col}, acquisition_channel, cohort_week,
+           count(DISTINCT member_id) FILTER (WHERE horizon = 0) AS cohort_size, {counts}
+    FROM (
+        SELECT member_id, {cohort}, 0 AS horizon FROM ({member_rows})
+        UNION ALL
+        SELECT member_id, {cohort}, horizon
+        FROM ({member_rows}) JOIN daily_metrics USING (member_id)
+        JOIN (VALUES (7, 1), (30, 2), (90, 2)) AS reached (horizon, slack)
+          ON abs(metric_date - signup_date - horizon) <= slack
+    ) GROUP BY ALL
 )
-SELECT {plan_col}, acquisition_channel, cohort_week, cohort_size,
-       active_d7, active_d30, active_d90,
-       CAST(active_d7 AS DOUBLE) / NULLIF(cohort_size, 0) AS retention_d7,
-       CAST(active_d30 AS DOUBLE) / NULLIF(cohort_size, 0) AS retention_d30,
-       CAST(active_d90 AS DOUBLE) / NULLIF(cohort_size, 0) AS retention_d90
-FROM r
 """
 
 

@@ -19,7 +19,7 @@ from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
 from cohortlens.operators import subscriptions as sb
 from cohortlens.plans import export_job, marts
-from cohortlens.session import ensure_utc, new_run_dir
+from cohortlens.session import ensure_utc, shared_dir
 from cohortlens.sinks.tables import replace_table
 from cohortlens.sources import read_source
 from cohortlens.sources import load_raw_sources as _load_raw_sources
@@ -316,12 +316,12 @@ def export_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- stored marts and tables ----------------------------------------------
 
 def build_feature_adoption_mart(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    base = store_dir or new_run_dir(spark, "marts")
+    base = store_dir or os.path.join(shared_dir(spark), "marts")
     return marts.build_feature_adoption_mart(_events(spark, source_dir), os.path.join(base, marts.ADOPTION_TABLE))
 
 
 def build_retention_mart(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    base = store_dir or new_run_dir(spark, "marts")
+    base = store_dir or os.path.join(shared_dir(spark), "marts")
     return marts.build_retention_mart(
         _members(spark, source_dir), _activity(spark, source_dir), os.path.join(base, marts.RETENTION_TABLE)
     )
@@ -332,7 +332,7 @@ def build_marts(spark: SparkSession, source_dir: str, store_dir: str | None = No
         _events(spark, source_dir),
         _members(spark, source_dir),
         _activity(spark, source_dir),
-        store_dir or new_run_dir(spark, "marts"),
+        store_dir or os.path.join(shared_dir(spark), "marts"),
     )
 
 
@@ -342,7 +342,7 @@ def demo_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_sessions(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store valid sessions (with durations) and quarantine the others."""
-    base = store_dir or new_run_dir(spark, "sessions")
+    base = store_dir or os.path.join(shared_dir(spark), "sessions")
     clean, quarantine = eg.split_sessions(_sessions(spark, source_dir))
     replace_table(quarantine, os.path.join(base, "sessions_quarantine"))
     return replace_table(clean, os.path.join(base, "sessions_clean"))

@@ -21,12 +21,12 @@ from __future__ import annotations
 
 import json
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import week_start
+from cohortlens.functions.joins import join_null_safe
 from cohortlens.operators.adoption import ADOPTION_COLUMNS, weekly_adoption
 from cohortlens.operators.retention import COHORT_KEYS, RETENTION_WINDOWS, retention_cohorts
 from cohortlens.sinks.tables import replace_partitions
@@ -40,17 +40,6 @@ RETENTION_COLUMNS = [
 ]
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys, how: str, keep_right_keys: bool = False) -> DataFrame:
-    """Join on ``keys`` with NULL equal to NULL (NULL weeks and plans are real
-    groups). Right-side keys come back as ``_r_<key>`` when kept."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    out = left.join(r, cond, how)
-    if how in ("left_semi", "left_anti") or keep_right_keys:
-        return out
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
 def _read_meta(path: str) -> dict | None:
     meta = os.path.join(path, "meta.json")
     if not os.path.exists(meta):
@@ -91,13 +80,13 @@ def adoption_changes(events: DataFrame, merged_upto, upto) -> DataFrame:
     contribution to each week (a late earlier event moves "new" to its week
     and turns the old first week into "repeat").
     """
-    arrived = F.unix_micros("received_at")
-    keyed = events.where(
-        F.col("member_id").isNotNull() & F.col("feature").isNotNull() & (arrived <= F.lit(upto))
-    )
-    old = arrived <= F.lit(merged_upto)
-    touched = keyed.where(~old).select("member_id", "feature").distinct()
-    week = week_start("event_date")
+    # Comparing the column itself lets the scan skip what is outside the range.
+    arrived, merged, last = F.col("received_at"), *(F.timestamp_micros(F.lit(t)) for t in (merged_upto, upto))
+    usable = events.where(F.col("member_id").isNotNull() & F.col("feature").isNotNull() & (arrived <= last))
+    touched = usable.where(arrived > merged).select("member_id", "feature").distinct()
+    # One row per member, feature, week and side of the mark: no join sees a hot member's raw rows.
+    keyed = usable.select("member_id", "feature", week_start("event_date").alias("event_date"), (arrived <= merged).alias("old")).distinct()
+    old, week = F.col("old"), F.col("event_date")
     per_pair = keyed.join(touched, ["member_id", "feature"], "left_semi").groupBy("member_id", "feature").agg(
         F.collect_set(F.when(old, week)).alias("old_weeks"),
         F.bool_or(old & F.col("event_date").isNull()).alias("old_undated"),
@@ -145,19 +134,20 @@ def refresh_feature_adoption_mart(events: DataFrame, mart_path: str, state_dir:
     runs = _ledger(state_dir)["runs"]
     merged_upto = runs[-1]["received_upto"] if runs else None
     stage = os.path.join(state_dir, "staging", f"after-{merged_upto or 'nothing'}")
-    meta = _read_meta(stage)
+    meta, replayed = _read_meta(stage), True
     if meta is None:
-        upto = events.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        replayed = False
+        upto = events.agg(F.unix_micros(F.max("received_at"))).first()[0]
         if upto is None or (merged_upto is not None and upto <= merged_upto):
             return _read_adoption(spark, mart_path)
         if merged_upto is None:
-            rows = weekly_adoption(events.where(F.unix_micros("received_at") <= F.lit(upto)))
+            rows = weekly_adoption(events.where(F.col("received_at") <= F.timestamp_micros(F.lit(upto))))
         else:
             changes = adoption_changes(events, merged_upto, upto)
             stored = _read_adoption(spark, mart_path)
             weeks = changes.select("week_start").distinct()
-            base = _null_safe(stored, weeks, ["week_start"], "left_semi")
-            joined = _null_safe(base, changes, ["week_start", "feature"], "full", keep_right_keys=True)
+            base = join_null_safe(stored, weeks, ["week_start"], "left_semi")
+            joined = join_null_safe(base, changes, ["week_start", "feature"], "full", keep_right_keys=True)
             rows = joined.select(
                 F.coalesce("week_start", "_r_week_start").alias("week_start"),
                 F.coalesce("feature", "_r_feature").alias("feature"),
@@ -175,6 +165,8 @@ def refresh_feature_adoption_mart(events: DataFrame, mart_path: str, state_dir:
     else:
         replace_partitions(staged, mart_path, ["week_start"])
     _commit(state_dir, {"received_upto": meta["received_upto"]})
+    if replayed:  # a stopped run is complete now; merge what has arrived since it was staged
+        return refresh_feature_adoption_mart(events, mart_path, state_dir)
     return _read_adoption(spark, mart_path)
 
 
@@ -210,16 +202,17 @@ def refresh_retention_mart(members: DataFrame, activity: DataFrame, mart_path: s
     merged_members = os.path.join(state_dir, "merged_members")
     merged_activity = os.path.join(state_dir, "merged_activity")
     stage = os.path.join(state_dir, "staging", f"run-{run_no}")
-    meta = _read_meta(stage)
+    meta, replayed = _read_meta(stage), True
     keys = [*COHORT_KEYS, "cohort_week"]
     if meta is None:
+        replayed = False
         cur_members = _member_rows(members)
         cur_activity = _activity_pairs(activity)
         if run_no == 0:
             rows = retention_cohorts(members, activity)
             new_members, new_activity = cur_members, cur_activity
         else:
-            new_members = _null_safe(
+            new_members = join_null_safe(
                 cur_members, spark.read.parquet(merged_members), ["member_id", *COHORT_KEYS, "signup_date"], "left_anti"
             )
             new_activity = cur_activity.join(
@@ -236,14 +229,14 @@ def refresh_retention_mart(members: DataFrame, activity: DataFrame, mart_path: s
                 .unionByName(new_members.select(*COHORT_KEYS, week_start("signup_date").alias("cohort_week")))
                 .distinct()
             )
-            in_groups = _null_safe(grouped, groups, keys, "left_semi")
+            in_groups = join_null_safe(grouped, groups, keys, "left_semi")
             group_members = in_groups.where(F.col("member_id").isNotNull()).select("member_id").distinct()
             recomputed = retention_cohorts(
-                in_groups.drop("cohort_week"), activity.join(group_members, "member_id", "left_semi")
+                in_groups.drop("cohort_week"), cur_activity.join(group_members, "member_id", "left_semi")
             )
             stored = spark.read.parquet(mart_path).select(*RETENTION_COLUMNS)
             weeks = groups.select("cohort_week").distinct()
-            kept = _null_safe(_null_safe(stored, weeks, ["cohort_week"], "left_semi"), groups, keys, "left_anti")
+            kept = join_null_safe(join_null_safe(stored, weeks, ["cohort_week"], "left_semi"), groups, keys, "left_anti")
             rows = kept.unionByName(recomputed.select(*RETENTION_COLUMNS))
         rows.select(*RETENTION_COLUMNS).write.mode("overwrite").parquet(os.path.join(stage, "rows"))
         new_members.write.mode("overwrite").parquet(os.path.join(stage, "new_members"))
@@ -259,4 +252,6 @@ def refresh_retention_mart(members: DataFrame, activity: DataFrame, mart_path: s
     spark.read.parquet(os.path.join(stage, "new_members")).write.mode("append").parquet(merged_members)
     spark.read.parquet(os.path.join(stage, "new_activity")).write.mode("append").parquet(merged_activity)
     _commit(state_dir, {"run": run_no})
+    if replayed:  # a stopped run is complete now; merge what has arrived since it was staged
+        return refresh_retention_mart(members, activity, mart_path, state_dir)
     return spark.read.parquet(mart_path).select(*RETENTION_COLUMNS)

@@ -30,7 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
         app = spark.sparkContext.applicationId
-        path = _LOCAL_FALLBACK.setdefault(app, tempfile.mkdtemp(prefix="cohortlens-"))
+        if app not in _LOCAL_FALLBACK:
+            _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="cohortlens-")
+        path = _LOCAL_FALLBACK[app]
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors; "

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import ratio, week_start
+from cohortlens.functions.joins import join_null_safe
 from cohortlens.operators.retention import COHORT_KEYS, RETENTION_WINDOWS
 from cohortlens.streaming.sources import start
 
@@ -55,12 +56,6 @@ def stream_weekly_active_members(activity: DataFrame, result_path: str, checkpoi
     return start(writer, checkpoint, trigger)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def stream_retention_cohorts(
     activity: DataFrame,
     members: DataFrame,
@@ -105,7 +100,7 @@ def stream_retention_cohorts(
         active = batch.groupBy(*keys).agg(
             *[F.sum(F.when(F.col("horizon") == n, F.col("n"))).alias(f"_a{n}") for n in windows]
         )
-        table = _null_safe_join(sizes, active, keys, "left").select(
+        table = join_null_safe(sizes, active, keys, "left").select(
             *keys,
             "cohort_size",
             *[F.coalesce(f"_a{n}", F.lit(0)).cast("bigint").alias(f"active_d{n}") for n in windows],
