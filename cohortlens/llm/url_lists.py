@@ -30,7 +30,7 @@ def url_patterns(url: Column) -> Column:
     """
     host = F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     path = F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*([^?#]*)", 1))
-    labels, folders = F.split(host, r"\."), F.split(F.rtrim(F.lit("/"), path), "/")
+    labels, folders = F.split(host, r"\."), F.split(F.rtrim(path, F.lit("/")), "/")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     below = F.transform(F.sequence(F.lit(1), F.size(folders)), lambda k: F.concat(host, F.array_join(F.slice(folders, 1, k), "/")))
     return F.when(host != "", F.array_distinct(F.concat(above, below))).otherwise(F.array().cast("array<string>"))

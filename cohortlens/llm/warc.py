@@ -40,33 +40,40 @@ def write_warc(
     one is not an archive. The same pages give the same files.
     """
     spark = pages.sparkSession
-    rows = pages.where("page_id is not null").dropDuplicates(["page_id"]).select(
+    rows = pages.where("page_id is not null").select(
         F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    ).withColumn("sha1", F.unhex(F.sha1("payload")))
-    repeated = (
-        rows.where(F.octet_length("payload") >= revisit_bytes).groupBy("sha1")
-        .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    refers = F.when((F.octet_length("payload") >= revisit_bytes) & (F.col("first") != F.col("page_id")), F.col("first"))
+    digests = settled(rows.select("page_id", F.unhex(F.sha1("payload")).alias("sha1"), F.octet_length("payload").alias("bytes")))
+    if digests.groupBy("page_id").count().where("count > 1").take(1):
+        rows = rows.groupBy("page_id").agg(F.min(F.struct("payload", "url")).alias("row")).select("page_id", "row.*")
+        digests = settled(rows.select("page_id", F.unhex(F.sha1("payload")).alias("sha1"), F.octet_length("payload").alias("bytes")))
+    # Payloads stay where they are: only the few revisits are sent to them.
+    large = digests.where(F.col("bytes") >= revisit_bytes)
+    latest = large.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    revisits = large.join(latest, "sha1").where("page_id != refers_to").select("page_id", "refers_to")
     records = settled(
-        rows.join(repeated, "sha1", "left").select("page_id", "url", "payload", "sha1", refers.alias("refers_to"))
+        rows.join(revisits, "page_id", "left").withColumn("sha1", F.unhex(F.sha1("payload"))).select("page_id", "url", "payload", "sha1", "refers_to")
         .mapInArrow(_compressor(date), "page_id long, record binary")
-        .withColumn("size", F.octet_length("record") + F.lit(1).cast("long"))
     )
-    chunk = F.floor(F.col("page_id") / _CHUNK_IDS)
-    starts = records.groupBy(chunk.alias("chunk")).agg(F.sum("size").alias("bytes")).select(
+    # A file holds a range of ids. Where each begins follows from the sizes before it.
+    chunk = F.floor(F.col("page_id") / _CHUNK_IDS).alias("chunk")
+    sizes = records.select("page_id", chunk, (F.octet_length("record") + F.lit(1).cast("long")).alias("size"))
+    starts = sizes.groupBy("chunk").agg(F.sum("size").alias("bytes")).select(
         "chunk", F.coalesce(F.sum("bytes").over(Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start")
     )
-    before = Window.partitionBy("chunk").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    places = records.select("page_id", "size", chunk.alias("chunk")).withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    places = settled(
-        places.join(starts, "chunk").select("page_id", "size", F.floor((F.col("start") + F.col("before")) / roll_bytes).cast("int").alias("file"))
+    before = F.coalesce(F.sum("size").over(Window.partitionBy("chunk").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = settled(
+        sizes.withColumn("before", before).join(starts, "chunk")
+        .groupBy("chunk", F.floor((F.col("start") + F.col("before")) / roll_bytes).cast("int").alias("file"))
+        .agg(F.min("page_id").alias("first"), F.count("*").alias("records"), F.sum("size").alias("bytes"))
     )
-    files = places.groupBy("file").agg(F.count("*").alias("records"), F.sum("size").alias("bytes")).orderBy("file").collect()
+    files = pieces.groupBy("file").agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes")).orderBy("file").collect()
+    in_chunk = pieces.groupBy("chunk").agg(F.collect_list(F.struct("first", "file")).alias("files"))
+    file = F.array_max(F.transform(F.filter("files", lambda x: x["first"] <= F.col("page_id")), lambda x: x["file"]))
     temporary = f"{folder}/_writing-{uuid.uuid4().hex}"
     # The writer ends each record with a separator: the zero byte that the record lacks.
     (
-        records.select("page_id", "record").join(places.select("page_id", "file"), "page_id")
+        records.withColumn("chunk", chunk).join(in_chunk, "chunk").select("page_id", "record", file.alias("file"))
         .repartitionByRange(max(1, len(files)), "file").sortWithinPartitions("file", "page_id")
         .select("file", F.col("record").cast("string")).write.partitionBy("file").option("lineSep", "\0").text(temporary)
     )
