@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.storage import settled
+from cohortlens.llm.storage import broadcast_if_small, settled
 
 #: Page ids summed up by one task when files are laid out.
 _CHUNK_IDS = 10_000
@@ -52,7 +52,7 @@ def write_warc(
     latest = large.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(latest, "sha1").where("page_id != refers_to").select("page_id", "refers_to")
     records = settled(
-        rows.join(revisits, "page_id", "left").withColumn("sha1", F.unhex(F.sha1("payload"))).select("page_id", "url", "payload", "sha1", "refers_to")
+        rows.join(broadcast_if_small(revisits), "page_id", "left").withColumn("sha1", F.unhex(F.sha1("payload"))).select("page_id", "url", "payload", "sha1", "refers_to")
         .mapInArrow(_compressor(date), "page_id long, record binary")
     )
     # A file holds a range of ids. Where each begins follows from the sizes before it.
