@@ -73,7 +73,7 @@ def write_warc(
     temporary = f"{folder}/_writing-{uuid.uuid4().hex}"
     # The writer ends each record with a separator: the zero byte that the record lacks.
     (
-        records.withColumn("chunk", chunk).join(in_chunk, "chunk").select("page_id", "record", file.alias("file"))
+        records.withColumn("chunk", chunk).join(broadcast_if_small(in_chunk), "chunk").select("page_id", "record", file.alias("file"))
         .repartitionByRange(max(1, len(files)), "file").sortWithinPartitions("file", "page_id")
         .select("file", F.col("record").cast("string")).write.partitionBy("file").option("lineSep", "\0").text(temporary)
     )
