@@ -9,6 +9,8 @@ from math import log, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.storage import settled
+
 #: Customary notices by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -48,13 +50,14 @@ def _anchors(rows: list[tuple[int, str, str, float]], similarity: float) -> list
     """Terms of which a text must have one to be so similar to any notice.
 
     Without them, what is left of each notice is shorter than similarity, and
-    by the Cauchy-Schwarz inequality so is its cosine with any text.
+    by the Cauchy-Schwarz inequality so is its cosine with any text. Long terms
+    come first, as short ones are mostly common words.
     """
     anchors: set[str] = set()
     for k in sorted({row[0] for row in rows}):
-        own = sorted(((w, term) for n, _, term, w in rows if n == k), reverse=True)
-        while sum(w * w for w, term in own if term not in anchors) >= similarity**2:
-            anchors.add(next(term for _, term in own if term not in anchors))
+        own = sorted(((len(term) > 4, w, term) for n, _, term, w in rows if n == k), reverse=True)
+        while sum(w * w for _, w, term in own if term not in anchors) >= similarity**2:
+            anchors.add(next(term for _, _, term in own if term not in anchors))
     return sorted(anchors)
 
 
@@ -67,7 +70,7 @@ def own_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     anchor = "|".join(term.replace(".", r"\.") for term in _anchors(rows, similarity))
     hint = rf"(?i)(?<![a-z0-9])(?:{anchor})(?![a-z0-9])"
     terms = F.regexp_extract_all(F.lower("statement"), F.lit(_TERM), F.lit(0))
-    statements = (
+    statements = settled(
         files.where(F.col("path").isNotNull() & F.col("text").rlike(hint))
         .select("path", F.posexplode(F.split("text", r"\n+|(?<=[.!?;])\s+")).alias("at", "statement"))
         .where(F.col("statement").rlike(hint))
@@ -94,7 +97,7 @@ def scan_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
     their own, and files without a path no licence at all. Rows that repeat a
     path are taken together.
     """
-    own = own_licences(files, notices, similarity)
+    own = settled(own_licences(files, notices, similarity))
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     name = F.regexp_extract("path", "([^/]*)$", 1)
     granted = (
