@@ -31,12 +31,14 @@ NOTICES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
     ("proprietary", "Copyright. All rights reserved"),
 )
+#: Common words, which say nothing about a licence.
+_COMMON = "a an and any are as by copy except for in is it may not of or that the this to under use with without you".split()
 _TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 
 
 def _weights(notices: tuple[tuple[str, str], ...]) -> tuple[list[tuple[int, str, str, float]], dict[str, float], float]:
     """(notice, licence, term, weight) with unit length per notice, each term's idf, and the idf of any other term."""
-    counts = [Counter(re.findall(_TERM, text.lower())) for _, text in notices]
+    counts = [Counter(x for x in re.findall(_TERM, text.lower()) if x not in _COMMON) for _, text in notices]
     spread = Counter(term for count in counts for term in count)
     idf = {term: log((1 + len(notices)) / (1 + n)) + 1 for term, n in spread.items()}
     rows = []
@@ -74,7 +76,7 @@ def own_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
         files.where(F.col("path").isNotNull() & F.col("text").rlike(hint))
         .select("path", F.posexplode(F.split("text", r"\n+|(?<=[.!?;])\s+")).alias("at", "statement"))
         .where(F.col("statement").rlike(hint))
-        .select("path", "at", F.explode(terms).alias("term"))
+        .select("path", "at", F.explode(terms).alias("term")).where(~F.col("term").isin(_COMMON))
         .groupBy("path", "at", "term").agg(F.count("*").alias("n"))
         .withColumn("value", F.col("n") * F.coalesce(F.try_element_at(known, F.col("term")), F.lit(other)))
     )
