@@ -26,7 +26,8 @@ _UNITS = (
     "s sec seconds min minutes h hours days weeks months years percent dollars euros pounds cents usd eur gbp "
     "w kw kwh v a hz khz mhz ghz kb mb gb tb kmh mph"
 ).split()
-_NUMBER_SLOT, _UNIT_SLOT, _NAME_SLOT = "", "", ""
+#: Placeholders are private-use characters, which texts hardly have.
+_NUMBER_SLOT, _UNIT_SLOT, _NAME_SLOT = "\ue000", "\ue001", "\ue002"
 
 
 def _template(text: Column) -> Column:
