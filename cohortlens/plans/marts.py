@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import adoption as ad
 from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
+from cohortlens.session import settled
 from cohortlens.sinks.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -81,9 +82,11 @@ def build_marts(events: DataFrame, members: DataFrame, activity: DataFrame, base
 
 def demo_summary(events: DataFrame, members: DataFrame, activity: DataFrame, top_k: int = 5) -> DataFrame:
     """The figures of the demo run as (section, item, value) rows: adoption
-    and retention row counts, the top features and overall retention."""
-    adoption = ad.weekly_adoption(events)
-    cohorts = rt.retention_cohorts(members, activity)
+    and retention row counts, the top features and overall retention.
+
+    Both results are stored first, so that each raw table is read once."""
+    adoption = settled(ad.weekly_adoption(events))
+    cohorts = settled(rt.retention_cohorts(members, activity))
     overall = rt.retention_overall(cohorts)
     parts = [
         adoption.agg(F.count(F.lit(1)).alias("value")).select(

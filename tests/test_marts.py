@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from cohortlens.operators import engagement_sql as E
 from cohortlens.plans import jobs
 from cohortlens.plans import marts_sql as M
+from cohortlens.plans.marts import build_marts, check_report
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
@@ -30,7 +32,23 @@ def test_build_marts_reports_checks(spark, sf001, duck001, scratch):
 
 
 def test_demo_summary(spark, sf001, duck001):
-    assert_same_rows(jobs.demo_summary(spark, sf001), duck001, M.DEMO_SUMMARY_SQL)
+    summary = jobs.demo_summary(spark, sf001)
+    assert_same_rows(summary, duck001, M.DEMO_SUMMARY_SQL)
+    assert "parquet" not in summary._jdf.queryExecution().executedPlan().toString()  # no raw table is read again
+
+
+def test_build_marts_replaces_the_last_build_and_reports_repeated_keys(spark, scratch):
+    base = os.path.join(scratch, "marts-replaced")
+    activity = spark.createDataFrame([(1, date(2024, 1, 8))], "member_id long, metric_date date")
+    members = spark.createDataFrame([(1, "free", "web", date(2024, 1, 1))], "member_id long, plan_type string, acquisition_channel string, signup_date date")
+    for features in (["run", "swim"], ["row"]):
+        events = spark.createDataFrame([(1, f, date(2024, 1, 3)) for f in features], "member_id long, feature string, event_date date")
+        report = {r["table_name"]: (r["n_rows"], r["n_failed_checks"]) for r in build_marts(events, members, activity, base).collect()}
+        assert report == {"fct_feature_adoption": (len(features), 0), "fct_retention_cohorts": (1, 0)}
+    stored = spark.read.parquet(os.path.join(base, "fct_feature_adoption"))
+    assert [r["feature"] for r in stored.collect()] == ["row"]
+    repeated = check_report(stored.union(stored), "twice", ["feature"], ["week_start", "feature"]).first()
+    assert tuple(repeated) == ("twice", 2, 1)
 
 
 def test_clean_sessions_store_clean_and_quarantine(spark, sf001, duck001, scratch):
