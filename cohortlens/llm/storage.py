@@ -1,22 +1,13 @@
-"""Cutting lineage with reliable checkpoints, and broadcasts of checked size."""
+"""Stored intermediate rows, and broadcasts of checked size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import shared_dir
+from cohortlens.session import settled
 
-
-def settled(df: DataFrame) -> DataFrame:
-    """The rows of df, computed once and stored in the cluster's checkpoint folder.
-
-    Unlike a cache, the stored rows outlive the executors that computed them.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint()
+__all__ = ["broadcast_if_small", "settled"]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
