@@ -15,7 +15,7 @@ from cohortlens.llm.languages import UNDETERMINED, predict_languages
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.llm.sharding import kd_shards
-from cohortlens.llm.storage import settled
+from cohortlens.llm.storage import broadcast_if_small, settled
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -24,15 +24,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """docs without the ids in rejected; whole texts stay where they are unless the ids are very many."""
+    ids = settled(rejected.select("doc_id").distinct())
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of copies."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_duplicates(docs).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, find_contamination(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
