@@ -257,3 +257,62 @@ def member_activity_summary(
             F.coalesce("n_sessions", zero).alias("n_sessions"),
         )
     )
+
+
+def session_frequency(sessions: DataFrame) -> DataFrame:
+    """Sessions per active member, for each week and device type as written.
+
+    Every distinct row is a session, open and backwards ones included.
+    """
+    per_member = (
+        sessions.select(*SESSION_COLUMNS)
+        .distinct()
+        .groupBy(week_start(F.to_date("session_start")).alias("week_start"), "device_type", "member_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_member.groupBy("week_start", "device_type")
+        .agg(F.sum("n").alias("n_sessions"), F.count("member_id").alias("active_members"))
+        .withColumn("sessions_per_member", ratio("n_sessions", "active_members"))
+    )
+
+
+def growth_accounting(activity: DataFrame) -> DataFrame:
+    """Each week's active members, split into new, retained and returned, and those lost since the week before.
+
+    All weeks from the first to the last with activity have a row. The window
+    over a member's weeks sees at most one row per calendar week.
+    """
+    weeks = (
+        activity.where(F.col("member_id").isNotNull() & F.col("metric_date").isNotNull())
+        .select("member_id", week_start("metric_date").alias("week"))
+        .distinct()
+    )
+    own = Window.partitionBy("member_id").orderBy("week")
+    gap = F.datediff("week", F.lag("week").over(own))
+    leaves = F.coalesce(F.datediff(F.lead("week").over(own), "week") > 7, F.lit(True))
+    counts = ["active_members", "new_members", "retained_members", "returned_members", "lost_members"]
+    here = F.struct(
+        F.col("week").alias("week_start"),
+        *[c.cast("int").alias(n) for c, n in zip((F.lit(1), gap.isNull(), F.coalesce(gap == 7, F.lit(False)), F.coalesce(gap > 7, F.lit(False)), F.lit(0)), counts)],
+    )
+    after = F.struct(
+        F.date_add("week", 7).alias("week_start"), *[(F.lit(1) if n == "lost_members" else F.lit(0)).alias(n) for n in counts]
+    )
+    changes = (
+        weeks.select(here.alias("here"), F.when(leaves, after).alias("after"))
+        .select(F.inline(F.array_compact(F.array("here", "after"))))
+        .groupBy("week_start")
+        .agg(*[F.sum(n).alias(n) for n in counts])
+    )
+    # From here on there is one row per calendar week. Weeks after the last activity only hold losses.
+    everything, calendar = Window.partitionBy(F.lit(0)), Window.orderBy("week_start")
+    last = F.max(F.when(F.col("active_members") > 0, F.col("week_start"))).over(everything)
+    until = F.coalesce(F.date_sub(F.lead("week_start").over(calendar), 7), "week_start")
+    return (
+        changes.withColumn("last", last)
+        .where("week_start <= last")
+        .withColumn("until", until)
+        .withColumn("each", F.explode(F.sequence("week_start", "until", F.expr("interval 7 days"))))
+        .select(F.col("each").alias("week_start"), *[F.when(F.col("each") == F.col("week_start"), F.col(n)).otherwise(0).alias(n) for n in counts])
+    )

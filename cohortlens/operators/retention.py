@@ -242,3 +242,37 @@ def weekly_retention_matrix(members: DataFrame, activity: DataFrame) -> DataFram
         "active_members",
         ratio("active_members", "cohort_size").alias("rate"),
     )
+
+
+def early_feature_retention(
+    members: DataFrame, events: DataFrame, activity: DataFrame, first_days: int = 7, horizons: tuple[int, ...] = (30, 90)
+) -> DataFrame:
+    """Per feature, retention of members who used it in their first days against that of all others.
+
+    A member counts from its earliest signup. Members too young for a horizon
+    count as not active there.
+    """
+    known = members.where(F.col("member_id").isNotNull() & F.col("signup_date").isNotNull())
+    signups = known.groupBy("member_id").agg(F.min("signup_date").alias("signup_date"))
+    flags = member_retention_flags(signups, activity, by=[], windows={n: RETENTION_WINDOWS[n] for n in horizons})
+    used = (
+        events.where(F.col("feature").isNotNull())
+        .select("member_id", "feature", "event_date")
+        .distinct()
+        .join(signups, "member_id")
+        .where(F.datediff("event_date", "signup_date").between(0, first_days - 1))
+        .select("member_id", "feature")
+        .distinct()
+    )
+    sums = [F.count(F.lit(1)).alias("n"), *[F.count_if(f"d{n}").alias(f"d{n}") for n in horizons]]
+    total = flags.agg(*sums).select(F.struct("*")).scalar()
+    counted = used.join(flags, "member_id").groupBy("feature").agg(*sums).withColumn("total", total)
+    return counted.select(
+        "feature",
+        F.col("n").alias("early_users"),
+        (F.col("total.n") - F.col("n")).alias("other_members"),
+        *[c for n in horizons for c in (F.col(f"d{n}").alias(f"early_active_d{n}"), (F.col(f"total.d{n}") - F.col(f"d{n}")).alias(f"other_active_d{n}"))],
+    ).select(
+        "*",
+        *[ratio(f"{who}_active_d{n}", of).alias(f"{who}_retention_d{n}") for n in horizons for who, of in (("early", "early_users"), ("other", "other_members"))],
+    )

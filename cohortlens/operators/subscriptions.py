@@ -11,17 +11,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import month_start
+from cohortlens.functions import month_start, ratio, week_start
 from cohortlens.operators.retention import RETENTION_WINDOWS, retention_cohorts
 
 
-def plan_at_signup(members: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The plan in force on each member's signup date.
+def plan_on(dates: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The plan in force for each distinct (member_id, date), NULL if none is.
 
     In force: start on or before the date, end NULL or on or after it. The
     latest start wins, ties to the plan first in code-point order.
     """
-    keys = members.where(F.col("member_id").isNotNull()).select("member_id", "signup_date").distinct()
+    keys = dates.where(F.col("member_id").isNotNull()).select("member_id", "date").distinct()
     # whether a (member, plan, start) has a row in force on a date depends
     # only on its furthest end, so rows fold to one per key (map-side)
     # before the member_id join; an open end reaches every date
@@ -30,20 +30,18 @@ def plan_at_signup(members: DataFrame, subscriptions: DataFrame) -> DataFrame:
         .groupBy(F.col("member_id").alias("s_member_id"), "plan_type", "start_date")
         .agg(F.max(F.coalesce("end_date", F.lit(dt.date(9999, 12, 31)))).alias("reach"))
     )
-    cond = (
-        (keys.member_id == subs.s_member_id)
-        & (subs.start_date <= keys.signup_date)
-        & (subs.reach >= keys.signup_date)
-    )
+    cond = (keys.member_id == subs.s_member_id) & (subs.start_date <= keys.date) & (subs.reach >= keys.date)
     order = F.when(
         F.col("start_date").isNotNull(),
         F.struct(F.negative(F.unix_date("start_date")).alias("s"), F.col("plan_type").alias("p")),
     )
-    return (
-        keys.join(subs, cond, "left")
-        .groupBy("member_id", "signup_date")
-        .agg(F.min_by("plan_type", order).alias("plan_at_signup"))
-    )
+    return keys.join(subs, cond, "left").groupBy("member_id", "date").agg(F.min_by("plan_type", order).alias("plan"))
+
+
+def plan_at_signup(members: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The plan in force on each member's signup date."""
+    signups = members.select("member_id", F.col("signup_date").alias("date"))
+    return plan_on(signups, subscriptions).toDF("member_id", "signup_date", "plan_at_signup")
 
 
 def retention_by_subscription(
@@ -176,3 +174,61 @@ def lapsed_subscriptions(subscriptions: DataFrame) -> DataFrame:
         .groupBy(month_start("end_date").alias("month"), "plan_type")
         .agg(F.count(F.lit(1)).alias("n_members"))
     )
+
+
+def subscription_survival(subscriptions: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Kaplan-Meier survival of subscription periods, per plan and day at which one ended.
+
+    Periods still running on ``as_of`` (default: the latest start date in the
+    table) count as observed until then. Windows run over one row per plan and
+    length in days.
+    """
+    today = F.lit(as_of).cast("date") if as_of is not None else subscriptions.select(F.max("start_date")).scalar()
+    over = F.coalesce(F.col("period_end") < today, F.lit(False))
+    lengths = (
+        subscription_periods(subscriptions)
+        .where(F.col("period_start") <= today)
+        .groupBy("plan_type", F.datediff(F.when(over, F.col("period_end")).otherwise(today), "period_start").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(over).alias("ended"))
+    )
+    by_day = Window.partitionBy("plan_type").orderBy("day")
+    longer = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    shorter = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        lengths.withColumn("at_risk", F.sum("n").over(longer))
+        .where("ended > 0")
+        .withColumn("survival", F.product((F.col("at_risk") - F.col("ended")) / F.col("at_risk")).over(shorter))
+        .select("plan_type", "day", "at_risk", "ended", "survival")
+    )
+
+
+STARTER_PLANS = ("free", "trial")
+PAID_PLANS = ("pro", "enterprise")
+
+
+def plan_conversion(members: DataFrame, subscriptions: DataFrame, horizons: tuple[int, ...] = (30, 90)) -> DataFrame:
+    """Share of each signup week's free and trial members on a paid plan some days later.
+
+    Plans are those in force by the subscriptions, compared without case and
+    surrounding spaces. Members without a plan on the later day are not paid.
+    """
+    signups = members.where(F.col("member_id").isNotNull() & F.col("signup_date").isNotNull()).select("member_id", "signup_date").distinct()
+    days = F.explode(F.array(*[F.lit(n) for n in (0, *horizons)])).alias("days")
+    asked = signups.select("member_id", "signup_date", days).withColumn("date", F.date_add("signup_date", F.col("days")))
+    plan = F.lower(F.trim("plan"))
+    found = (
+        asked.join(plan_on(asked, subscriptions), ["member_id", "date"])
+        .groupBy("member_id", "signup_date")
+        .agg(
+            F.bool_or((F.col("days") == 0) & plan.isin(*STARTER_PLANS)).alias("starts"),
+            *[F.bool_or((F.col("days") == n) & plan.isin(*PAID_PLANS)).alias(f"d{n}") for n in horizons],
+        )
+        .where("starts")
+    )
+    return (
+        found.groupBy(week_start("signup_date").alias("cohort_week"), "member_id")
+        .agg(*[F.bool_or(f"d{n}").alias(f"d{n}") for n in horizons])
+        .groupBy("cohort_week")
+        .agg(F.count(F.lit(1)).alias("starters"), *[F.count_if(f"d{n}").alias(f"paid_d{n}") for n in horizons])
+        .select("*", *[ratio(f"paid_d{n}", "starters").alias(f"conversion_d{n}") for n in horizons])
+    )

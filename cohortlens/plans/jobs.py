@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import adoption as ad
+from cohortlens.operators import cleaning as cl
 from cohortlens.operators import engagement as eg
 from cohortlens.operators import export as ex
 from cohortlens.operators import quality as qa
@@ -200,6 +201,18 @@ def member_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def session_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return eg.session_frequency(_sessions(spark, source_dir))
+
+
+def growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    return eg.growth_accounting(_activity(spark, source_dir))
+
+
+def early_feature_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rt.early_feature_retention(_members(spark, source_dir), _events(spark, source_dir), _activity(spark, source_dir))
+
+
 # ---- subscriptions --------------------------------------------------------
 
 def plan_at_signup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,6 +241,14 @@ def lapsed_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     return sb.lapsed_subscriptions(_subscriptions(spark, source_dir))
 
 
+def subscription_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sb.subscription_survival(_subscriptions(spark, source_dir))
+
+
+def plan_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sb.plan_conversion(_members(spark, source_dir), _subscriptions(spark, source_dir))
+
+
 # ---- data quality ---------------------------------------------------------
 
 def check_not_null_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -348,6 +369,14 @@ def clean_sessions(spark: SparkSession, source_dir: str, store_dir: str | None =
     return replace_table(clean, os.path.join(base, "sessions_clean"))
 
 
+def clean_feature_events(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the event log with unified features and one row per event, and quarantine unusable rows."""
+    base = store_dir or os.path.join(shared_dir(spark), "events")
+    clean, quarantine = cl.split_feature_events(_events(spark, source_dir))
+    replace_table(quarantine, os.path.join(base, "feature_events_quarantine"))
+    return replace_table(clean, os.path.join(base, "feature_events_clean"))
+
+
 def export_events(
     spark: SparkSession, source_dir: str, transport, work_dir: str, shards: int | None = None
 ) -> DataFrame:
