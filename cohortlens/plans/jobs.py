@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import adoption as ad
+from cohortlens.operators import churn as ch
 from cohortlens.operators import cleaning as cl
 from cohortlens.operators import engagement as eg
 from cohortlens.operators import export as ex
@@ -20,7 +21,7 @@ from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
 from cohortlens.operators import subscriptions as sb
 from cohortlens.plans import export_job, marts
-from cohortlens.session import ensure_utc, shared_dir
+from cohortlens.session import ensure_utc, new_run_dir, shared_dir
 from cohortlens.sinks.tables import replace_table
 from cohortlens.sources import read_source
 from cohortlens.sources import load_raw_sources as _load_raw_sources
@@ -213,6 +214,14 @@ def early_feature_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return rt.early_feature_retention(_members(spark, source_dir), _events(spark, source_dir), _activity(spark, source_dir))
 
 
+def churn_scores(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Score members by their risk of churn; the model and its quality are stored in a folder of their own."""
+    behaviour = ch.early_behaviour(
+        _members(spark, source_dir), _activity(spark, source_dir), _events(spark, source_dir), _sessions(spark, source_dir)
+    )
+    return ch.churn_scores(behaviour, store_dir or new_run_dir(spark, "churn"))
+
+
 # ---- subscriptions --------------------------------------------------------
 
 def plan_at_signup(spark: SparkSession, source_dir: str) -> DataFrame:
