@@ -3,13 +3,15 @@
 A minhash table needs a key of several minhashes, and many tables are needed to
 miss no pair. Here each key joins one short key from a left and one from a
 right collection, so 8 + 8 short keys of three minhashes give 64 tables for 48
-minhashes instead of 384. A pair of similarity 0.85 shares a table with
-probability 0.999, one of 0.9 with 0.9999.
+minhashes instead of 384. There are as many short keys as it takes for a pair
+that is just similar enough to share a table with probability 0.999: 8 + 8 for
+a similarity of 0.85, 11 + 11 for 0.8.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,9 @@ from cohortlens.llm.storage import settled
 from cohortlens.llm.words import mixed, shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
-SIDE_KEYS = 8
 KEY_HASHES = 3
+#: Chance that a pair just similar enough shares no table.
+MISS = 0.001
 #: Shingles hashed at a time, so that a very long text needs no more memory.
 STRIDE = 1 << 13
 BLOCK_SHINGLES = 1 << 19
@@ -30,6 +33,12 @@ BLOCK_SHINGLES = 1 << 19
 _PRINT_SCHEMA = "doc_id long, n_shingles long, digest_a long, digest_b long, left array<long>, right array<long>"
 
 
+def side_keys(percent: int) -> int:
+    """Short keys that each side needs, so that a pair of that similarity is missed with probability MISS at most."""
+    differs = 1 - (percent / 100) ** KEY_HASHES
+    return next(n for n in count(1) if 1 - (1 - differs**n) ** 2 <= MISS)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Each document with the class of documents it is linked to.
 
@@ -44,7 +53,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     treated alike. A row without doc_id joins the class of its equal texts, if
     any has one, and is otherwise kept with a null component_id.
     """
-    prints = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_prints, _PRINT_SCHEMA)
+    prints = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_printer(side_keys(percent)), _PRINT_SCHEMA)
     prints = settled(prints)
     equal = prints.where("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("rep"))
     sources = prints.join(equal, ["digest_a", "digest_b"])
@@ -61,35 +70,39 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: the shingle set's size and digest, and the short keys of both sides."""
-    n_hashes = 2 * SIDE_KEYS * KEY_HASHES
-    steps = mixed(np.arange(1, 2 * n_hashes + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    factors, shifts = steps[:n_hashes, None] | np.uint64(1), steps[n_hashes:, None]
-    for batch in batches:
-        sizes, digests, keys = [], [], []
-        for _, data, starts in text_blocks(batch.column("text")):
-            for found in shingle_sets(data, starts, SHINGLE_WORDS):
-                least = np.full(n_hashes, np.iinfo(np.uint64).max, dtype=np.uint64)
-                for k in range(0, len(found), STRIDE):
-                    np.minimum(least, (found[k:k + STRIDE] * factors + shifts).min(axis=1), out=least)
-                sizes.append(len(found))
-                digests.append((mixed(found).sum(dtype=np.uint64), mixed(~found).sum(dtype=np.uint64)))
-                keys.append(least)
-        triples = np.array(keys, dtype=np.uint64).reshape(-1, KEY_HASHES)
-        short = np.zeros(len(triples), dtype=np.uint64)
-        for k in range(KEY_HASHES):
-            short = mixed(short + triples[:, k])
-        short = short.view(np.int64).reshape(-1, 2, SIDE_KEYS)
-        digests = np.array(digests, dtype=np.uint64).view(np.int64).reshape(-1, 2)
-        ends = pa.array(np.arange(0, (len(sizes) + 1) * SIDE_KEYS, SIDE_KEYS, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                *(pa.ListArray.from_arrays(ends, pa.array(short[:, side].ravel())) for side in (0, 1)),
-            ],
-            names=["doc_id", "n_shingles", "digest_a", "digest_b", "left", "right"],
-        )
+def _printer(n_keys: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per document: the shingle set's size and digest, and n_keys short keys of each side."""
+
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_hashes = 2 * n_keys * KEY_HASHES
+        steps = mixed(np.arange(1, 2 * n_hashes + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        factors, shifts = steps[:n_hashes, None] | np.uint64(1), steps[n_hashes:, None]
+        for batch in batches:
+            sizes, digests, keys = [], [], []
+            for _, data, starts in text_blocks(batch.column("text")):
+                for found in shingle_sets(data, starts, SHINGLE_WORDS):
+                    least = np.full(n_hashes, np.iinfo(np.uint64).max, dtype=np.uint64)
+                    for k in range(0, len(found), STRIDE):
+                        np.minimum(least, (found[k:k + STRIDE] * factors + shifts).min(axis=1), out=least)
+                    sizes.append(len(found))
+                    digests.append((mixed(found).sum(dtype=np.uint64), mixed(~found).sum(dtype=np.uint64)))
+                    keys.append(least)
+            triples = np.array(keys, dtype=np.uint64).reshape(-1, KEY_HASHES)
+            short = np.zeros(len(triples), dtype=np.uint64)
+            for k in range(KEY_HASHES):
+                short = mixed(short + triples[:, k])
+            short = short.view(np.int64).reshape(-1, 2, n_keys)
+            digests = np.array(digests, dtype=np.uint64).view(np.int64).reshape(-1, 2)
+            ends = pa.array(np.arange(0, (len(sizes) + 1) * n_keys, n_keys, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
+                    *(pa.ListArray.from_arrays(ends, pa.array(short[:, side].ravel())) for side in (0, 1)),
+                ],
+                names=["doc_id", "n_shingles", "digest_a", "digest_b", "left", "right"],
+            )
+
+    return prints
 
 
 def _buckets(sources: DataFrame) -> DataFrame:

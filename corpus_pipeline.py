@@ -31,8 +31,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of copies."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep the document with the smallest doc_id of each class of copies, which are alike by 80% or more."""
+    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

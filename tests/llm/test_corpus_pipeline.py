@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from cohortlens.llm.near_duplicates import side_keys
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -32,3 +33,19 @@ def test_each_stage_drops_what_it_rejects_and_keeps_the_rest(spark, scratch):
     assert ids(docs) == {1, 4, 5, None}
     docs = corpus_pipeline.drop_contaminated(spark, docs, folder)
     assert ids(docs) == {1, 4, None}
+
+
+def test_copies_that_are_alike_by_four_fifths_are_dropped(spark, scratch):
+    # 96 shingles each; a changed word is in five of them, so these pairs share 86 of 106 and 81 of 111.
+    words = _words("plum", 100).split()
+    alike = [x if k not in (30, 60) else "new" for k, x in enumerate(words)]
+    other = [x if k not in (20, 50, 80) else "new" for k, x in enumerate(words)]
+    rows = [(k, " ".join(x), "en", "web", None) for k, x in ((1, words), (2, alike), (3, other))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, COLUMNS), scratch)
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
+def test_pairs_just_similar_enough_are_hardly_missed():
+    for percent in (80, 85):
+        one_side = 1 - (1 - (percent / 100) ** 3) ** side_keys(percent)
+        assert 1 - one_side**2 <= 0.001
