@@ -5,6 +5,10 @@ has typed placeholders for them, so such a copy has the same template. Documents
 are matched by hashes of five-word template windows. A match counts only if the
 values in the placeholders also fit: where the question repeats a value, the
 document has to repeat its own.
+
+Verbatim copies are found by windows of the words and numbers themselves, in
+any letter case. These also serve questions whose templates are mostly
+placeholders, or that are shorter than a window.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.storage import broadcast_if_small, settled
 
 WINDOW = 5
-#: Words of a window that must not be placeholders, or it would fit too much.
+#: Words of a template window that must not be placeholders, or it would fit too much.
 PLAIN_WORDS = 3
 
 _NUMBER = r"\p{N}+(?:[.,:/]\p{N}+)*"
@@ -38,13 +42,18 @@ def _template(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"{_WORD}|[{_NUMBER_SLOT}-{_NAME_SLOT}]"), F.lit(0))
 
 
-def _windows(words: Column) -> Column:
-    """Hashes of the windows that start at each word."""
+def _literal(text: Column) -> Column:
+    """The text's words and numbers, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"{_NUMBER}|{_WORD}"), F.lit(0))
+
+
+def _windows(words: Column, size: int = WINDOW) -> Column:
+    """Hashes of the windows of size words that start at each word."""
     # The array of one element makes Spark compute the words once, not for each window.
     found = F.transform(
         F.array(words),
         lambda w: F.when(
-            F.size(w) >= WINDOW, F.transform(F.sequence(F.lit(1), F.size(w) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
+            F.size(w) >= size, F.transform(F.sequence(F.lit(1), F.size(w) - (size - 1)), lambda i: F.xxhash64(F.slice(w, i, size)))
         ),
     )
     return F.element_at(found, 1)
@@ -56,11 +65,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, contained: float =
     docs: doc_id and text. benchmark: item_id and text. Other columns are
     ignored. Returns a row for each such doc_id and item_id: windows of the item
     and how many of them the document has (contained of them at least), slots
-    compared, and changed: those whose value isn't the item's.
+    compared, and changed: those whose value isn't the item's. A copy found by
+    its literal words alone has no slots.
 
-    Texts that are null or have under five words match nothing, nor do items
-    without a window of three plain words. Rows without an id are left out, and
-    rows that repeat an id are taken together.
+    An item of under five words is held where all of it stands in a row. Texts
+    without words match nothing. Other names, numbers or units are only seen
+    through in windows with three plain words. Rows without an id are left out,
+    and rows that repeat an id are taken together.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item")).withColumn("words", _template(F.col("item")))
@@ -73,18 +84,45 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, contained: float =
         docs.select("doc_id", F.posexplode(_windows(_template(F.col("text")))).alias("doc_pos", "window"))
         .join(broadcast_if_small(windows), "window").select("doc_id", "doc_pos", "item_id", "item_pos")
     )
-    held = (
-        matches.select("doc_id", "item_id", "item_pos").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("found"))
-        .join(windows.select("item_id", "item_pos").distinct().groupBy("item_id").agg(F.count("*").alias("windows")), "item_id")
-        .where(F.col("found") >= contained * F.col("windows"))
-    )
-    held = settled(held)
+    held = settled(_held(matches, windows, contained))
     slots = _slot_fit(matches.join(held.select("doc_id", "item_id"), ["doc_id", "item_id"], "left_semi"), docs, items)
-    return (
+    fitting = (
         held.join(slots, ["doc_id", "item_id"], "left")
         .select("doc_id", "item_id", "windows", "found", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("slots", "fitting", "changed")))
         .where(F.col("fitting") >= contained * F.col("slots")).drop("fitting")
     )
+    none = F.lit(0).cast("long")
+    verbatim = _verbatim(docs, items, contained).select("doc_id", "item_id", "windows", "found", none.alias("slots"), none.alias("changed"))
+    found = F.struct("literal", "windows", "found", "slots", "changed")
+    return (
+        fitting.withColumn("literal", F.lit(False)).unionByName(verbatim.withColumn("literal", F.lit(True)))
+        .groupBy("doc_id", "item_id").agg(F.min(found).alias("match")).select("doc_id", "item_id", "match.*").drop("literal")
+    )
+
+
+def _held(matches: DataFrame, windows: DataFrame, contained: float) -> DataFrame:
+    """(item_id, doc_id, found, windows) where a document has enough of an item's windows."""
+    return (
+        matches.select("doc_id", "item_id", "item_pos").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("found"))
+        .join(windows.select("item_id", "item_pos").distinct().groupBy("item_id").agg(F.count("*").alias("windows")), "item_id")
+        .where(F.col("found") >= contained * F.col("windows"))
+    )
+
+
+def _verbatim(docs: DataFrame, items: DataFrame, contained: float) -> DataFrame:
+    """As _held, by literal windows; an item shorter than a window is a window of its own."""
+    words = items.select("item_id", _literal(F.col("item")).alias("words")).withColumn("size", F.least(F.size("words"), F.lit(WINDOW)))
+    sizes = sorted(r["size"] for r in words.where("size > 0").select("size").distinct().collect())
+    if not sizes:
+        return words.select("item_id", F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), *(F.lit(0).cast("long").alias(c) for c in ("found", "windows"))).limit(0)
+    of_size = F.coalesce(*(F.when(F.col("size") == n, _windows(F.col("words"), n)) for n in sizes))
+    windows = settled(words.select("item_id", F.posexplode(of_size).alias("item_pos", "window")).distinct())
+    in_text = F.flatten(F.array(*(F.coalesce(_windows(F.col("words"), n), F.array().cast("array<bigint>")) for n in sizes)))
+    matches = (
+        docs.select("doc_id", _literal(F.col("text")).alias("words")).select("doc_id", F.explode(in_text).alias("window"))
+        .join(broadcast_if_small(windows), "window")
+    )
+    return _held(matches, windows, contained)
 
 
 def _slot_fit(matches: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:

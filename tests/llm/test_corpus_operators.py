@@ -94,6 +94,20 @@ def test_contamination_finds_other_names_and_numbers_but_not_mixed_ones(spark):
     assert find_contamination(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_contamination_finds_verbatim_copies_of_any_item_in_any_case(spark):
+    items = {
+        1: "What is 12 + 7 * 3 - 4?", 2: "Name the largest planet", 3: "The Old Man And The Sea Was Written By Whom", 4: "WHO WROTE THE BOOK OF THE DEAD",
+        5: "On Monday Anna met Bert. In Rome they saw Carla. Then Dora came. Later Emil left.",
+    }
+    texts = [f"before it {x} and after" for x in items.values()] + [f"before it {x.upper()} and after" for x in items.values()] + [
+        "what is 12 + 7 * 3 - 5?", "name the planet that is largest", *ODD,
+    ]
+    benchmark = spark.createDataFrame(list(items.items()) + [(6, "?!"), (7, None)], "item_id long, text string")
+    got = find_contamination(_docs(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(k, k % 5 + 1) for k in range(10)]
+    assert all(r["changed"] == 0 for r in got)
+
+
 def test_languages_are_learned_from_text_only(spark):
     rng = random.Random(2)
     parts = {"en": ["the", "ing", "tion", "er"], "fr": ["eau", "é", "oi", "que"]}
