@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import settled
 
-#: Quantiles of a node's rows that its cut is chosen from.
+#: Quantiles of a node's rows, or of those around its median, that its cut is chosen from.
 QUANTILES = 500
 #: Low bits of a key that tell rows of equal text apart.
 ROW_BITS = 14
-#: A cut between two texts is taken if it is off by this share of a shard at most.
+#: A cut is sought until it is off by this share of a shard at most.
 TOLERANCE = 0.01
 #: About so many rows of a shard are numbered by one task.
 CHUNK_ROWS = 100_000
@@ -73,7 +74,11 @@ def kd_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
 
 
 def _grow(rows: DataFrame, dimensions: list[str], shards: int) -> _Node:
-    """Split all nodes of a level at once: one pass finds quantiles of their keys, one the bytes between them."""
+    """Split all nodes of a level at once: one pass finds quantiles of their keys, one the bytes between them.
+
+    Few long rows may hold most bytes, all within one quantile. Both passes are
+    then repeated among the rows between the two cuts around the median.
+    """
     root, spread = _Node(0, shards), {}
     points = [k / QUANTILES for k in range(QUANTILES + 1)]
     while open_nodes := [x for x in root.leaves() if x.shards > 1]:
@@ -92,12 +97,87 @@ def _grow(rows: DataFrame, dimensions: list[str], shards: int) -> _Node:
                 keys = np.array(stats[node.dimension], dtype=np.int64)
                 bounds[node.first] = dimensions.index(node.dimension), np.unique(np.concatenate((keys, keys | ((1 << ROW_BITS) - 1))))
         between = _bytes_between(placed, dimensions, bounds)
-        for node in open_nodes:
-            if node.first in bounds:
-                _cut_at_median(node, bounds[node.first][1], between[node.first])
+        medians = {x.first: _Median(x, bounds[x.first][1], between[x.first]) for x in open_nodes if x.first in bounds}
+        wide = medians
+        while wide := {first: x for first, x in wide.items() if not x.is_close()}:
+            bounds = _inner_bounds(placed, dimensions, wide)
+            wide = {first: wide[first] for first in bounds}
+            if wide:
+                between = _bytes_between(_around(placed, wide), dimensions, bounds)
+                for first, median in wide.items():
+                    median.refine(bounds[first][1], between[first])
+        for median in medians.values():
+            median.cut()
     return root
 
 
+class _Median:
+    """The cuts known for a node, with the bytes up to each, and where among them the weighted median lies."""
+
+    def __init__(self, node: _Node, cuts: np.ndarray, between: np.ndarray) -> None:
+        self.node, self.cuts, self.upto = node, cuts, np.cumsum(between)[:len(cuts)]
+        self.target = between.sum() * node.low.shards / node.shards
+        self.tolerance = TOLERANCE * between.sum() / node.shards
+        self._enclose()
+
+    def _enclose(self) -> None:
+        """The median is above the key low, which has base bytes up to it, and not above high."""
+        at = min(int(np.searchsorted(self.upto, self.target)), len(self.cuts) - 1)
+        self.high = int(self.cuts[at])
+        self.low, self.base = (int(self.cuts[at - 1]), int(self.upto[at - 1])) if at else (-1, 0)
+
+    def _best(self) -> tuple[int, float, float]:
+        """The best cut between two texts, how far it is off, and how far the best of all cuts is."""
+        off = np.abs(self.upto - self.target)
+        whole = np.flatnonzero(self.cuts & ((1 << ROW_BITS) - 1) == (1 << ROW_BITS) - 1)
+        best = whole[off[whole].argmin()]
+        return int(best), off[best], off.min()
+
+    def is_close(self) -> bool:
+        return self._best()[1] <= self.tolerance or self.high - self.low <= 1
+
+    def refine(self, cuts: np.ndarray, between: np.ndarray) -> None:
+        known = np.concatenate((self.cuts, cuts))
+        self.cuts, first = np.unique(known, return_index=True)
+        self.upto = np.concatenate((self.upto, self.base + np.cumsum(between)[:len(cuts)]))[first]
+        self._enclose()
+
+    def cut(self) -> None:
+        """Cut where the bytes are shared in proportion to the shards, if possible between two texts."""
+        best, off, least = self._best()
+        if off > max(least, self.tolerance):
+            best = np.abs(self.upto - self.target).argmin()
+        self.node.cut = int(self.cuts[best])
+
+
+def _around(placed: DataFrame, medians: dict[int, _Median]) -> DataFrame:
+    """The rows between the two cuts around each node's median."""
+    inside = (
+        (F.col("node") == first) & (F.col(x.node.dimension) > x.low) & (F.col(x.node.dimension) <= x.high) for first, x in medians.items()
+    )
+    return placed.where(reduce(lambda a, b: a | b, inside))
+
+
+def _inner_bounds(placed: DataFrame, dimensions: list[str], medians: dict[int, _Median]) -> dict[int, tuple[int, np.ndarray]]:
+    """Quantiles of the keys around each node's median, for nodes that have more than one key there."""
+    points = [k / QUANTILES for k in range(QUANTILES + 1)]
+    low = reduce(lambda a, x: a.when(F.col("node") == x[0], x[1].low), medians.items(), F)
+    key = reduce(lambda a, x: a.when(F.col("node") == x[0], F.col(x[1].node.dimension)), medians.items(), F)
+    # Quantiles are found as doubles, which hold small distances exactly but not whole keys.
+    found = (
+        _around(placed, medians).select("node", (key - low).alias("above")).groupBy("node")
+        .agg(F.min("above").alias("least"), F.max("above").alias("most"), F.percentile_approx("above", points, 10 * QUANTILES).alias("above")).collect()
+    )
+    bounds = {}
+    for r in found:
+        if r["least"] < r["most"]:
+            median = medians[r["node"]]
+            keys = median.low + np.array([r["least"], *r["above"]], dtype=np.int64)
+            keys = np.unique(np.concatenate((keys, keys | ((1 << ROW_BITS) - 1))))
+            bounds[r["node"]] = dimensions.index(median.node.dimension), keys[(keys > median.low) & (keys < median.high)]
+    return bounds
+
+
 def _bytes_between(placed: DataFrame, dimensions: list[str], bounds: dict[int, tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     """For each node in bounds, the bytes of its rows above each bound's predecessor and up to the bound."""
 
@@ -116,16 +196,6 @@ def _bytes_between(placed: DataFrame, dimensions: list[str], bounds: dict[int, t
     return sums
 
 
-def _cut_at_median(node: _Node, cuts: np.ndarray, between: np.ndarray) -> None:
-    """Cut where the bytes are shared in proportion to the shards, if possible between two texts."""
-    off = np.abs(np.cumsum(between)[:len(cuts)] - between.sum() * node.low.shards / node.shards)
-    whole = np.flatnonzero(cuts & ((1 << ROW_BITS) - 1) == (1 << ROW_BITS) - 1)
-    best = whole[off[whole].argmin()]
-    if off[best] > max(off.min(), TOLERANCE * between.sum() / node.shards):
-        best = off.argmin()
-    node.cut = int(cuts[best])
-
-
 def _numbered(placed: DataFrame) -> DataFrame:
     """placed with slot, a number from 0 within each shard; no task sorts a whole shard."""
     chunks = placed.count() // CHUNK_ROWS + 1

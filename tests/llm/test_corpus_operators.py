@@ -200,6 +200,13 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert kd_shards(_docs(spark, texts).limit(0), 8).count() == 0
 
 
+def test_shards_are_even_if_few_long_texts_hold_most_bytes(spark):
+    length = F.when(F.col("doc_id") % 200 == 0, 50_000 + F.col("doc_id") % 997).otherwise(20)
+    docs = spark.range(80_000).select(F.col("id").alias("doc_id")).withColumn("text", F.concat(F.col("doc_id"), F.repeat(F.lit("x"), length)))
+    sizes = [r["size"] for r in kd_shards(docs, 8).groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.08 * min(sizes)
+
+
 def test_archive_round_trip_with_revisits_and_large_records(spark, scratch):
     big = random.Random(7).randbytes(9 << 20).hex()
     pages = [(1, "http://a/", "same"), (5, "http://b/ x", "same"), (3, None, None), (9, "http://c/", ""), (4, "http://d/", "é\r\n\r\n"), (6, "http://e/", big), (None, "u", "h")]
