@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from cohortlens.llm.storage import settled
 
 _SPACE = r"\x20\x09-\x0D"
-#: Thresholds tried for each statistic, at quantiles of the labelled documents.
+#: Thresholds tried for each statistic, at quantiles of the labelled documents and of the bad ones.
 CUTS = 24
+#: Further thresholds beyond the bad documents' first and last quantile, each halving what is left, for rare kinds of junk.
+TAIL_CUTS = 10
 MAX_RULES = 12
 MAX_CONDITIONS = 4
 #: Share of bad documents that a rule needs among those set aside that it covers, and how many of them.
@@ -112,11 +114,16 @@ def learn_rules(examples: DataFrame, statistics: tuple[str, ...] = STATISTICS) -
     the thresholds make, and each condition is chosen by one aggregation of the
     cells. Without bad examples there are no rules.
     """
-    cuts = examples.agg(*(F.percentile_approx(c, [k / CUTS for k in range(1, CUTS)], 2000).alias(c) for c in statistics)).first()
-    if cuts[0] is None:
+    even = [k / CUTS for k in range(1, CUTS)]
+    tail = [1 / (CUTS << k) for k in range(1, TAIL_CUTS + 1)]
+    cuts = examples.agg(
+        *(F.percentile_approx(c, even, 2000).alias(c) for c in statistics),
+        *(F.percentile_approx(F.when(F.col("bad"), F.col(c)), [*tail, *even, *(1 - x for x in tail)], 4 * CUTS << TAIL_CUTS).alias(f"bad_{c}") for c in statistics),
+    ).first()
+    if cuts[f"bad_{statistics[0]}"] is None:
         return []
-    grid = {c: sorted(set(cuts[c])) for c in statistics}
-    level = {c: reduce(lambda a, b: a + b, [(F.col(c) > x).cast("int") for x in grid[c]]).alias(c) for c in statistics}
+    grid = {c: sorted({*cuts[c], *cuts[f"bad_{c}"]}) for c in statistics}
+    level = {c: _level(c, grid[c]).alias(c) for c in statistics}
     aside = F.pmod(F.xxhash64(*statistics, "doc_id"), F.lit(3)) == 0
     cells = settled(
         examples.select(*level.values(), "bad", aside.alias("aside")).groupBy(*statistics)
@@ -132,6 +139,11 @@ def learn_rules(examples: DataFrame, statistics: tuple[str, ...] = STATISTICS) -
     return rules
 
 
+def _level(statistic: str, cuts: list[float]) -> Column:
+    """How many cuts a row's statistic is above."""
+    return F.size(F.filter(F.lit(cuts), lambda x: F.col(statistic) > x))
+
+
 def _covers(rule: list[tuple[str, bool, int]]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c) > k if above else F.col(c) <= k for c, above, k in rule], F.lit(True))
 

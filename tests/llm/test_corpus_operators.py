@@ -168,6 +168,17 @@ def test_quality_rules_separate_bad_documents(spark):
     assert sum(r["kept"] for r in judge_quality(docs, labels.limit(0)).collect()) == 240
 
 
+def test_quality_rules_find_a_rare_kind_of_junk(spark):
+    rng = random.Random(8)
+    # Made up: 1 in 50 texts is full of symbols, 1 in 5 of marks, and clean texts have a symbol now and then.
+    kind = lambda k: " ##" if k % 50 == 0 else "!!" if k % 5 == 1 else ""
+    make = lambda k: " ".join(f"w{rng.randrange(10**6)}{kind(k)}" for _ in range(60)) + " &" * (k % 4)
+    docs = _docs(spark, [make(k) for k in range(4000)])
+    labels = spark.createDataFrame([(k, int(not kind(k))) for k in range(4000)], "doc_id long, quality int")
+    wrong = [r["doc_id"] for r in judge_quality(docs, labels).collect() if r["kept"] == bool(kind(r["doc_id"]))]
+    assert len(wrong) <= 8
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(5)
     rows = [(k, "w " * rng.randrange(40), ("a", "b", "c", None)[min(3, k % 9)]) for k in range(3000)] + [(-1, None, "b"), (-2, "", None), (7, "w w", "a"), (7, "w w", "a")]
