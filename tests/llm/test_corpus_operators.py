@@ -21,7 +21,7 @@ from cohortlens.llm import text_likelihood as tl
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.contamination import find_contamination
 from cohortlens.llm.languages import predict_languages
-from cohortlens.llm.licenses import scan_licences
+from cohortlens.llm.licenses import licence_texts, scan_licences
 from cohortlens.llm.mixing import mix_sources, mixing_targets
 from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.llm.quality import judge_quality, text_statistics
@@ -247,6 +247,26 @@ def test_licences_come_from_the_text_or_the_nearest_folder_above(spark):
     }
 
 
+def test_whole_licence_texts_are_told_apart_and_unknown_ones_end_inheritance(spark):
+    texts = {}
+    for licence, text in licence_texts():
+        texts.setdefault(licence, text)
+    holder = "Copyright (c) 2019, Jane Roe and others\nAll rights reserved.\n\n"
+    files = [(f"{k}/LICENSE", holder + x) for k, x in texts.items()] + [(f"{k}/x/a.py", "x = 1") for k in texts]
+    comment = lambda text, mark: "".join(f"{mark} {x}\n" for x in text.split("\n"))
+    files += [
+        ("LICENSE", "Released under the MIT License."), ("own/COPYING", "Ask the owner before you do anything with it."), ("own/a.py", "x = 1"),
+        ("isc.py", comment(holder + texts["ISC"], "#") + "\nimport os\n" + "x = 1\n" * 500), ("bsd.c", f"/*\n{holder}{texts['BSD-2-Clause']}*/\nint x;\n" + "y();\n" * 500),
+        ("gpl.c", comment(holder + next(x for k, x in reversed(licence_texts()) if k == "GPL-2.0"), "//") + "int x;"),
+    ]
+    got = {r["path"]: r["licence"] for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    want = {f"{k}/{name}": k for k in texts for name in ("LICENSE", "x/a.py")}
+    assert {"GPL-2.0", "AGPL-3.0", "ISC", "BSD-2-Clause", "BSD-3-Clause"} <= set(texts)
+    assert got == want | {
+        "LICENSE": "MIT", "own/COPYING": "unknown", "own/a.py": "unknown", "isc.py": "ISC", "bsd.c": "BSD-2-Clause", "gpl.c": "GPL-2.0",
+    }
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = lambda n: date(2024, 1, n)
     entries = spark.createDataFrame(
