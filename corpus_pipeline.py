@@ -16,6 +16,7 @@ from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.llm.sharding import kd_shards
 from cohortlens.llm.storage import broadcast_if_small, settled
+from cohortlens.session import new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -61,11 +62,18 @@ STAGES = [
 ]
 
 
+def _stored(docs: DataFrame, name: str) -> DataFrame:
+    """docs, written as a table to a new folder under the shared one and read back."""
+    folder = new_run_dir(docs.sparkSession, f"corpus-{name.replace(' ', '-')}")
+    docs.write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over the documents table; each stage's rows are stored before the next."""
+    """All stages over the documents table; each but the last leaves its rows as a table, which the next one reads."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES, 1):
+    for number, (name, stage) in enumerate(STAGES, 1):
         docs = stage(spark, docs, source_dir)
         if number < len(STAGES):
-            docs = settled(docs)
+            docs = _stored(docs, name)
     return docs

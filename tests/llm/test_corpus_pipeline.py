@@ -49,3 +49,17 @@ def test_pairs_just_similar_enough_are_hardly_missed():
     for percent in (80, 85):
         one_side = 1 - (1 - (percent / 100) ** 3) ** side_keys(percent)
         assert 1 - one_side**2 <= 0.001
+
+
+def test_each_stage_reads_the_table_that_the_one_before_left(spark, scratch, monkeypatch):
+    folder = f"{scratch}/staged-corpus"
+    spark.createDataFrame([(k, "a b", "en", "web", 3) for k in range(5)], COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    read = []
+
+    def odd_ids(spark, docs, source_dir):
+        read.append(docs.inputFiles())
+        return docs.where("doc_id % 2 = 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first pass", odd_ids), ("second pass", odd_ids)])
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == {1, 3}
+    assert read[1] and all("/corpus-first-pass-" in x and x.endswith(".parquet") for x in read[1])
