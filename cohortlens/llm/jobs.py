@@ -12,6 +12,7 @@ from cohortlens.llm.languages import predict_languages
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.llm.quality import judge_quality
+from cohortlens.llm.search import search
 from cohortlens.llm.sharding import kd_shards
 from cohortlens.llm.text_likelihood import score_texts
 from cohortlens.llm.warc import read_warc, write_warc
@@ -68,3 +69,8 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often a mix by source weights takes each document."""
     return mix_sources(_table(spark, source_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, to look through for leaks that no copy gives away."""
+    return search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

@@ -58,15 +58,18 @@ def _power(which: str, n: int) -> np.ndarray:
     return _powers[which][:n]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and each text's first word, followed by the number of words."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and each text's first word, followed by the number of words.
+
+    gaps: for each of the 256 bytes, whether it stands between words.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(starts), dtype=np.int64)
     edge = np.zeros(n + 1, dtype=bool)
     edge[starts] = True
     edge[[0, n]] = True
-    space = _SPACE[data]
+    space = gaps[data]
     before, after = edge[:-1].copy(), edge[1:].copy()
     before[1:] |= space[:-1]
     after[:-1] |= space[1:]
