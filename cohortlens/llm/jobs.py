@@ -15,6 +15,7 @@ from cohortlens.llm.quality import judge_quality
 from cohortlens.llm.search import search
 from cohortlens.llm.sharding import kd_shards
 from cohortlens.llm.text_likelihood import score_texts
+from cohortlens.llm.toxicity import score_toxicity
 from cohortlens.llm.warc import read_warc, write_warc
 from cohortlens.session import shared_dir
 
@@ -74,3 +75,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents that match each benchmark item best, to look through for leaks that no copy gives away."""
     return search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic; the labels of a third of the documents are held out of learning."""
+    scored = score_toxicity(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"), ~fold("doc_id", 3, 1))
+    return scored.select("doc_id", fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
