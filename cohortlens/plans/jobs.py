@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators import activity_record as ar
 from cohortlens.operators import adoption as ad
 from cohortlens.operators import churn as ch
 from cohortlens.operators import cleaning as cl
 from cohortlens.operators import engagement as eg
 from cohortlens.operators import export as ex
+from cohortlens.operators import funnel as fn
+from cohortlens.operators import members as mb
 from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
 from cohortlens.operators import subscriptions as sb
@@ -386,6 +389,16 @@ def clean_feature_events(spark: SparkSession, source_dir: str, store_dir: str |
     return replace_table(clean, os.path.join(base, "feature_events_clean"))
 
 
+def clean_members(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store one row per member, all rows of members whose rows disagree for review, and unusable rows in quarantine."""
+    base = store_dir or new_run_dir(spark, "members")
+    members = _members(spark, source_dir)
+    clean = replace_table(mb.merge_members(members), os.path.join(base, "members_clean"))
+    replace_table(members.where("member_id is null"), os.path.join(base, "members_quarantine"))
+    replace_table(members.join(clean.where("conflicting"), "member_id", "left_semi"), os.path.join(base, "members_review"))
+    return clean
+
+
 def export_events(
     spark: SparkSession, source_dir: str, transport, work_dir: str, shards: int | None = None
 ) -> DataFrame:
@@ -395,3 +408,14 @@ def export_events(
 
 def feature_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return ad.feature_repeat_rate(_events(spark, source_dir))
+
+
+def feature_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fn.feature_funnel(_events(spark, source_dir))
+
+
+def retention_any_day(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Retention for every day up to 90. The record of who was active when is stored for other days and segments."""
+    base = store_dir or new_run_dir(spark, "activity")
+    record = replace_table(ar.activity_record(_activity(spark, source_dir)), os.path.join(base, "activity_record"), ["period"])
+    return ar.retention_any_day(mb.merge_members(_members(spark, source_dir)), record)

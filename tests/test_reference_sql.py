@@ -8,6 +8,9 @@ from cohortlens.operators import adoption_sql as A
 from cohortlens.operators import engagement_sql as E
 from cohortlens.operators import quality_sql as Q
 from cohortlens.operators import retention_sql as R
+from cohortlens.operators.activity_record import RETENTION_ANY_DAY_SQL
+from cohortlens.operators.funnel import FEATURE_FUNNEL_SQL
+from cohortlens.operators.members import CLEAN_MEMBERS_SQL
 from cohortlens.operators import subscriptions_sql as S
 from cohortlens.plans import jobs
 from tests.conftest import assert_same_rows, data_dir, duck_for
@@ -70,6 +73,9 @@ MORE_CASES = {
     "activity_before_signup": Q.ACTIVITY_BEFORE_SIGNUP_SQL,
     "event_lateness": Q.EVENT_LATENESS_SQL,
     "load_raw_sources": Q.LOAD_RAW_SOURCES_SQL,
+    "feature_funnel": FEATURE_FUNNEL_SQL,
+    "clean_members": CLEAN_MEMBERS_SQL,
+    "retention_any_day": RETENTION_ANY_DAY_SQL,
 }
 
 
