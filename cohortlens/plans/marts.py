@@ -9,15 +9,14 @@ from __future__ import annotations
 
 import logging
 import os
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions import ratio
 from cohortlens.operators import adoption as ad
 from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
-from cohortlens.session import settled
 from cohortlens.sinks.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -84,34 +83,18 @@ def demo_summary(events: DataFrame, members: DataFrame, activity: DataFrame, top
     """The figures of the demo run as (section, item, value) rows: adoption
     and retention row counts, the top features and overall retention.
 
-    Both results are stored first, so that each raw table is read once."""
-    adoption = settled(ad.weekly_adoption(events))
-    cohorts = settled(rt.retention_cohorts(members, activity))
-    overall = rt.retention_overall(cohorts)
-    parts = [
-        adoption.agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit("adoption").alias("section"), F.lit("rows").alias("item"), "value"
-        ),
-        ad.top_features(adoption, top_k).select(
-            F.lit("top_features").alias("section"), F.col("feature").alias("item"), F.col("total_users").alias("value")
-        ),
-        cohorts.agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit("retention").alias("section"), F.lit("rows").alias("item"), "value"
-        ),
-        overall.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit("overall").alias("section"),
-                            F.lit(f"D{n}").alias("item"),
-                            F.col(f"retention_d{n}").alias("value"),
-                        )
-                        for n in rt.RETENTION_WINDOWS
-                    ]
-                )
-            )
-        ),
-    ]
-    typed = [p.select("section", "item", F.col("value").cast("double").alias("value")) for p in parts]
-    return reduce(DataFrame.unionByName, typed)
+    Each result is reduced to one row that holds all its figures, so each raw
+    table is read once and nothing is stored."""
+
+    def figures(*rows: tuple) -> Column:
+        return F.array(*(F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), value.cast("double").alias("value")) for section, item, value in rows))
+
+    by_feature = ad.weekly_adoption(events).groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("unique_users").alias("users"))
+    adoption = by_feature.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.slice(F.array_sort(F.collect_list(F.struct((-F.col("users")).alias("less"), "feature"))), 1, top_k).alias("top")
+    )
+    top = F.transform("top", lambda x: F.struct(F.lit("top_features").alias("section"), x["feature"].alias("item"), (-x["less"]).cast("double").alias("value")))
+    active = {n: f"active_d{n}" for n in rt.RETENTION_WINDOWS}
+    cohorts = rt.retention_cohorts(members, activity).agg(F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(c) for c in ("cohort_size", *active.values())))
+    overall = figures(("retention", "rows", F.col("n")), *(("overall", f"D{n}", ratio(c, "cohort_size")) for n, c in active.items()))
+    return adoption.select(F.inline(F.concat(figures(("adoption", "rows", F.col("n"))), top))).union(cohorts.select(F.inline(overall)))

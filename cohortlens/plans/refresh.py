@@ -22,9 +22,10 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.files import read_text, write_text
 from cohortlens.functions import week_start
 from cohortlens.functions.joins import join_null_safe
 from cohortlens.operators.adoption import ADOPTION_COLUMNS, weekly_adoption
@@ -40,32 +41,24 @@ RETENTION_COLUMNS = [
 ]
 
 
-def _read_meta(path: str) -> dict | None:
-    meta = os.path.join(path, "meta.json")
-    if not os.path.exists(meta):
-        return None
-    with open(meta, encoding="utf-8") as fh:
-        return json.load(fh)
+def _read_meta(spark: SparkSession, path: str) -> dict | None:
+    text = read_text(spark, f"{path}/meta.json")
+    return None if text is None else json.loads(text)
 
 
-def _write_meta(path: str, meta: dict) -> None:
-    os.makedirs(path, exist_ok=True)
-    tmp = os.path.join(path, ".meta.json.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(meta, fh)
-    os.replace(tmp, os.path.join(path, "meta.json"))
+def _write_meta(spark: SparkSession, path: str, meta: dict) -> None:
+    write_text(spark, f"{path}/meta.json", json.dumps(meta))
 
 
-def _ledger(state_dir: str) -> dict:
-    meta = _read_meta(os.path.join(state_dir, "ledger"))
-    return meta or {"runs": []}
+def _ledger(spark: SparkSession, state_dir: str) -> dict:
+    return _read_meta(spark, os.path.join(state_dir, "ledger")) or {"runs": []}
 
 
-def _commit(state_dir: str, entry: dict) -> None:
-    ledger = _ledger(state_dir)
+def _commit(spark: SparkSession, state_dir: str, entry: dict) -> None:
+    ledger = _ledger(spark, state_dir)
     if not ledger["runs"] or ledger["runs"][-1] != entry:
         ledger["runs"].append(entry)
-    _write_meta(os.path.join(state_dir, "ledger"), ledger)
+    _write_meta(spark, os.path.join(state_dir, "ledger"), ledger)
 
 
 # ---- adoption ---------------------------------------------------------------
@@ -128,16 +121,19 @@ def refresh_feature_adoption_mart(events: DataFrame, mart_path: str, state_dir:
     """Bring the adoption table at ``mart_path`` up to date with ``events``.
 
     The ledger in ``state_dir`` records the latest ``received_at`` merged
-    (epoch microseconds); the first run builds the table in full.
+    (epoch microseconds); the first run builds the table in full. Nothing is
+    stored before the first event arrives.
     """
     spark = events.sparkSession
-    runs = _ledger(state_dir)["runs"]
+    runs = _ledger(spark, state_dir)["runs"]
     merged_upto = runs[-1]["received_upto"] if runs else None
     stage = os.path.join(state_dir, "staging", f"after-{merged_upto or 'nothing'}")
-    meta, replayed = _read_meta(stage), True
+    meta, replayed = _read_meta(spark, stage), True
     if meta is None:
         replayed = False
         upto = events.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        if upto is None and merged_upto is None:
+            return weekly_adoption(events).select(*ADOPTION_COLUMNS)
         if upto is None or (merged_upto is not None and upto <= merged_upto):
             return _read_adoption(spark, mart_path)
         if merged_upto is None:
@@ -158,13 +154,13 @@ def refresh_feature_adoption_mart(events: DataFrame, mart_path: str, state_dir:
             )
         rows.select(*ADOPTION_COLUMNS).write.mode("overwrite").parquet(os.path.join(stage, "rows"))
         meta = {"received_upto": upto, "full": merged_upto is None}
-        _write_meta(stage, meta)
+        _write_meta(spark, stage, meta)
     staged = spark.read.parquet(os.path.join(stage, "rows"))
     if meta["full"]:
         staged.write.mode("overwrite").partitionBy("week_start").parquet(mart_path)
     else:
         replace_partitions(staged, mart_path, ["week_start"])
-    _commit(state_dir, {"received_upto": meta["received_upto"]})
+    _commit(spark, state_dir, {"received_upto": meta["received_upto"]})
     if replayed:  # a stopped run is complete now; merge what has arrived since it was staged
         return refresh_feature_adoption_mart(events, mart_path, state_dir)
     return _read_adoption(spark, mart_path)
@@ -197,12 +193,12 @@ def refresh_retention_mart(members: DataFrame, activity: DataFrame, mart_path: s
     of their member rows and those members' activity; other groups stay.
     """
     spark = members.sparkSession
-    runs = _ledger(state_dir)["runs"]
+    runs = _ledger(spark, state_dir)["runs"]
     run_no = len(runs)
     merged_members = os.path.join(state_dir, "merged_members")
     merged_activity = os.path.join(state_dir, "merged_activity")
     stage = os.path.join(state_dir, "staging", f"run-{run_no}")
-    meta, replayed = _read_meta(stage), True
+    meta, replayed = _read_meta(spark, stage), True
     keys = [*COHORT_KEYS, "cohort_week"]
     if meta is None:
         replayed = False
@@ -242,7 +238,7 @@ def refresh_retention_mart(members: DataFrame, activity: DataFrame, mart_path: s
         new_members.write.mode("overwrite").parquet(os.path.join(stage, "new_members"))
         new_activity.write.mode("overwrite").parquet(os.path.join(stage, "new_activity"))
         meta = {"run": run_no, "full": run_no == 0}
-        _write_meta(stage, meta)
+        _write_meta(spark, stage, meta)
     staged = spark.read.parquet(os.path.join(stage, "rows"))
     if meta["full"]:
         staged.write.mode("overwrite").partitionBy("cohort_week").parquet(mart_path)
@@ -251,7 +247,7 @@ def refresh_retention_mart(members: DataFrame, activity: DataFrame, mart_path: s
     # re-appending after a stop only repeats rows of sets; harmless
     spark.read.parquet(os.path.join(stage, "new_members")).write.mode("append").parquet(merged_members)
     spark.read.parquet(os.path.join(stage, "new_activity")).write.mode("append").parquet(merged_activity)
-    _commit(state_dir, {"run": run_no})
+    _commit(spark, state_dir, {"run": run_no})
     if replayed:  # a stopped run is complete now; merge what has arrived since it was staged
         return refresh_retention_mart(members, activity, mart_path, state_dir)
     return spark.read.parquet(mart_path).select(*RETENTION_COLUMNS)

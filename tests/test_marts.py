@@ -34,7 +34,8 @@ def test_build_marts_reports_checks(spark, sf001, duck001, scratch):
 def test_demo_summary(spark, sf001, duck001):
     summary = jobs.demo_summary(spark, sf001)
     assert_same_rows(summary, duck001, M.DEMO_SUMMARY_SQL)
-    assert "parquet" not in summary._jdf.queryExecution().executedPlan().toString()  # no raw table is read again
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" parquet") == 3 and "LogicalRDD" not in plan  # each raw table is read once, and nothing is stored
 
 
 def test_build_marts_replaces_the_last_build_and_reports_repeated_keys(spark, scratch):

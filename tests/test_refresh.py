@@ -88,3 +88,10 @@ def test_retention_refresh_equals_rebuild(spark, scratch, scale):
     want = rows_of_spark(retention_cohorts(members, activity))
     assert rows_of_spark(got) == want
     assert rows_of_spark(refresh.refresh_retention_mart(members, activity, mart, state)) == want
+
+
+def test_first_refresh_before_any_event(spark, sf001, tmp_path):
+    events = read_source(spark, "feature_events", sf001)
+    mart, state = str(tmp_path / "mart"), str(tmp_path / "state")
+    assert refresh.refresh_feature_adoption_mart(events.limit(0), mart, state).count() == 0
+    assert rows_of_spark(refresh.refresh_feature_adoption_mart(events, mart, state)) == rows_of_spark(weekly_adoption(events))
