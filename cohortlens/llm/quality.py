@@ -86,21 +86,18 @@ STATISTICS = ("word_length", "dup_line_rate", "repeat_rate", "symbol_rate", "mar
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of three that occurs more than once.
 
-    A window's hash and its position share a long, so that sorting brings equal
-    windows together and keeps where they were. Only texts that do repeat a
-    window are sorted.
+    Windows are sorted by their hash, together with where they start, which
+    brings equal ones together. Only texts that do repeat a window are sorted.
     """
 
+    def repeated(x: Column) -> Column:
+        window = lambda k: F.get(x, k)["window"]
+        same = F.filter(x, lambda w, i: F.coalesce(w["window"] == window(i - 1), F.lit(False)) | F.coalesce(w["window"] == window(i + 1), F.lit(False)))
+        return F.size(F.array_distinct(F.flatten(F.transform(same, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))))
+
     def positions(hashes: Column) -> Column:
-        bits = F.ceil(F.log2(F.size(hashes) + 1.0)).cast("int")
-        packed = F.transform(hashes, lambda h, i: F.call_function("shiftleft", h, bits) + i)
-        return F.element_at(F.transform(F.array(F.struct(F.sort_array(packed).alias("x"), bits.alias("bits"))), repeated), 1)
-
-    def repeated(s: Column) -> Column:
-        window = lambda k: F.call_function("shiftright", F.get(s["x"], k), s["bits"])
-        same = F.filter(s["x"], lambda x, i: F.coalesce(window(i) == window(i - 1), F.lit(False)) | F.coalesce(window(i) == window(i + 1), F.lit(False)))
-        at = F.transform(same, lambda x: x - F.call_function("shiftleft", F.call_function("shiftright", x, s["bits"]), s["bits"]))
-        return F.size(F.array_distinct(F.flatten(F.transform(at, lambda p: F.array(p, p + 1, p + 2)))))
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("window"), i.alias("at")))
+        return F.element_at(F.transform(F.array(F.sort_array(placed)), repeated), 1)
 
     hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
     counted = F.transform(F.array(hashes), lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), positions(h)).otherwise(0))
