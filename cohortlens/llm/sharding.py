@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -22,12 +22,25 @@ TOLERANCE = 0.01
 CHUNK_ROWS = 100_000
 
 
+@dataclass
+class _Group:
+    """Rows of equal text that stay together."""
+
+    text_crc32: int
+    size: int
+    bytes: int
+
+
 @dataclass
 class _Node:
-    """Shards first to first + shards - 1: a leaf, or cut at a key of one dimension."""
+    """Shards first to first + shards - 1: a leaf, or cut at a key of one dimension.
+
+    Its groups are no points of the tree. Each goes to one side as a whole, and the cut makes up for it.
+    """
 
     first: int
     shards: int
+    groups: list[_Group] = field(default_factory=list)
     dimension: str = ""
     cut: int = 0
     low: _Node | None = None
@@ -39,6 +52,16 @@ class _Node:
             return F.lit(self.first)
         return F.when(F.col(self.dimension) <= self.cut, self.low.place()).otherwise(self.high.place())
 
+    def deal(self, points: int) -> float:
+        """Deal the groups to both sides, the largest first, to where more room is left. Returns what the low side needs of the points' bytes."""
+        share = (points + sum(x.bytes for x in self.groups)) / self.shards
+        room = {id(x): share * x.shards for x in (self.low, self.high)}
+        for group in sorted(self.groups, key=lambda x: (-x.bytes, x.text_crc32)):
+            side = max(self.low, self.high, key=lambda x: room[id(x)])
+            side.groups.append(group)
+            room[id(side)] -= group.bytes
+        return min(max(0.0, room[id(self.low)]), points)
+
     def leaves(self) -> list[_Node]:
         return [self] if self.low is None else self.low.leaves() + self.high.leaves()
 
@@ -52,8 +75,8 @@ def kd_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     widest there. size is the text's UTF-8 bytes plus 16; null texts count as
     empty. slot numbers a shard's rows from 0 without gaps.
 
-    Equal texts lie at one point and share a shard, unless they are too many
-    for shards of equal size. Rows that agree in doc_id and text stay together.
+    Equal texts share a shard, unless they alone are larger than one. Rows that
+    agree in doc_id and text stay together.
     """
     text = F.coalesce("text", F.lit(""))
     length, chars = F.octet_length(text), F.char_length(text)
@@ -69,17 +92,33 @@ def kd_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
             *((F.shiftleft(F.floor(value).cast("long"), 32 + ROW_BITS) + rest).alias(name) for name, value in keys.items()),
         )
     )
-    tree = _grow(rows, list(keys), shards)
-    return _numbered(rows.select("doc_id", "size", "text_crc32", tree.place().alias("shard")))
-
-
-def _grow(rows: DataFrame, dimensions: list[str], shards: int) -> _Node:
+    groups = _large_groups(rows, shards)
+    columns = ["doc_id", "size", "text_crc32"]
+    if not groups:
+        return _numbered(rows.select(*columns, _grow(rows, list(keys), _Node(0, shards)).place().alias("shard")))
+    spark = docs.sparkSession
+    known = F.broadcast(spark.createDataFrame([(x.text_crc32, x.size) for x in groups], "text_crc32 long, size long"))
+    points = rows.join(known, ["text_crc32", "size"], "left_anti")
+    tree = _grow(points, list(keys), _Node(0, shards, groups))
+    placed = [(x.text_crc32, x.size, leaf.first) for leaf in tree.leaves() for x in leaf.groups]
+    together = rows.join(F.broadcast(spark.createDataFrame(placed, "text_crc32 long, size long, shard int")), ["text_crc32", "size"])
+    return _numbered(points.select(*columns, tree.place().alias("shard")).union(together.select(*columns, "shard")))
+
+
+def _large_groups(rows: DataFrame, shards: int) -> list[_Group]:
+    """Groups of equal texts too large for a cut beside them to be even, but not larger than a shard. There are at most shards / TOLERANCE."""
+    shard = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    sizes = rows.groupBy("text_crc32", "size").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
+    return [_Group(r["text_crc32"], r["size"], r["bytes"]) for r in sizes.where((F.col("n") > 1) & F.col("bytes").between(TOLERANCE * shard, shard)).collect()]
+
+
+def _grow(rows: DataFrame, dimensions: list[str], root: _Node) -> _Node:
     """Split all nodes of a level at once: one pass finds quantiles of their keys, one the bytes between them.
 
     Few long rows may hold most bytes, all within one quantile. Both passes are
     then repeated among the rows between the two cuts around the median.
     """
-    root, spread = _Node(0, shards), {}
+    spread: dict[str, int] = {}
     points = [k / QUANTILES for k in range(QUANTILES + 1)]
     while open_nodes := [x for x in root.leaves() if x.shards > 1]:
         placed = rows.withColumn("node", root.place())
@@ -97,7 +136,8 @@ def _grow(rows: DataFrame, dimensions: list[str], shards: int) -> _Node:
                 keys = np.array(stats[node.dimension], dtype=np.int64)
                 bounds[node.first] = dimensions.index(node.dimension), np.unique(np.concatenate((keys, keys | ((1 << ROW_BITS) - 1))))
         between = _bytes_between(placed, dimensions, bounds)
-        medians = {x.first: _Median(x, bounds[x.first][1], between[x.first]) for x in open_nodes if x.first in bounds}
+        needs = {x.first: x.deal(int(between[x.first].sum()) if x.first in bounds else 0) for x in open_nodes}
+        medians = {x.first: _Median(x, bounds[x.first][1], between[x.first], needs[x.first]) for x in open_nodes if x.first in bounds}
         wide = medians
         while wide := {first: x for first, x in wide.items() if not x.is_close()}:
             bounds = _inner_bounds(placed, dimensions, wide)
@@ -114,10 +154,9 @@ def _grow(rows: DataFrame, dimensions: list[str], shards: int) -> _Node:
 class _Median:
     """The cuts known for a node, with the bytes up to each, and where among them the weighted median lies."""
 
-    def __init__(self, node: _Node, cuts: np.ndarray, between: np.ndarray) -> None:
-        self.node, self.cuts, self.upto = node, cuts, np.cumsum(between)[:len(cuts)]
-        self.target = between.sum() * node.low.shards / node.shards
-        self.tolerance = TOLERANCE * between.sum() / node.shards
+    def __init__(self, node: _Node, cuts: np.ndarray, between: np.ndarray, target: float) -> None:
+        self.node, self.cuts, self.upto, self.target = node, cuts, np.cumsum(between)[:len(cuts)], target
+        self.tolerance = TOLERANCE * (between.sum() + sum(x.bytes for x in node.groups)) / node.shards
         self._enclose()
 
     def _enclose(self) -> None:

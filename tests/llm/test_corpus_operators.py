@@ -28,6 +28,7 @@ from cohortlens.llm.quality import judge_quality, text_statistics
 from cohortlens.llm.sharding import kd_shards
 from cohortlens.llm.url_lists import filter_urls
 from cohortlens.llm.warc import read_warc, write_warc
+from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, source string, size string, component string"
 ODD = [None, "", " \t\n", "a", "one two", "one  two", "É ß \x0b x", "!!! ???", "w " * 3000]
@@ -158,6 +159,12 @@ def test_text_statistics_equal_plain_counts(spark):
         assert r["n_repeat_words"] == len({k + j for k, x in enumerate(windows) if often[x] > 1 for j in range(3)})
 
 
+def test_repeated_words_are_exact_in_very_long_texts(spark):
+    many = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(5_000_000)), lambda k: F.concat(F.lit("w"), k)), " ")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c d a b c "), many).alias("text"))
+    assert text_statistics(docs).select("n_words", "n_repeat_words").first() == (5_000_007, 6)
+
+
 def test_quality_rules_separate_bad_documents(spark):
     rng = random.Random(4)
     make = lambda mark: " ".join(f"w{rng.randrange(10**6)}{mark}" for _ in range(80))
@@ -211,6 +218,25 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert kd_shards(_docs(spark, texts).limit(0), 8).count() == 0
 
 
+@pytest.mark.parametrize("n_copies", [40, 150, 370, 2000])
+def test_no_group_of_equal_texts_below_a_shard_is_split(spark, n_copies):
+    rng = random.Random(n_copies)
+    texts = [f"{k} " + "x" * rng.randrange(50, 300) for k in range(3000)] + [f"copy {g} " + "y" * 170 for g in range(5) for _ in range(n_copies)]
+    got = kd_shards(_docs(spark, texts), 8).groupBy("text_crc32").agg(F.sum("size").alias("bytes"), F.collect_set("shard").alias("shards")).collect()
+    sizes = kd_shards(_docs(spark, texts), 8).groupBy("shard").agg(F.sum("size").alias("size")).collect()
+    shard = sum(r["size"] for r in sizes) / 8
+    assert all(len(r["shards"]) == 1 for r in got if r["bytes"] <= shard)
+    assert len(sizes) == 8 and max(r["size"] for r in sizes) < 1.08 * min(r["size"] for r in sizes)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_equal_documents_share_a_shard(spark, scale):
+    got = kd_shards(spark.read.parquet(f"{data_dir(scale)}/documents.parquet"), 40)
+    shard = got.groupBy().agg(F.sum("size")).first()[0] / 40
+    groups = got.groupBy("text_crc32", "size").agg(F.count_distinct("shard").alias("shards"), F.sum("size").alias("bytes"))
+    assert groups.where((F.col("shards") > 1) & (F.col("bytes") <= shard)).count() == 0
+
+
 def test_shards_are_even_if_few_long_texts_hold_most_bytes(spark):
     length = F.when(F.col("doc_id") % 200 == 0, 50_000 + F.col("doc_id") % 997).otherwise(20)
     docs = spark.range(80_000).select(F.col("id").alias("doc_id")).withColumn("text", F.concat(F.col("doc_id"), F.repeat(F.lit("x"), length)))
