@@ -90,7 +90,7 @@ def test_contamination_finds_other_names_and_numbers_but_not_mixed_ones(spark):
     ]
     benchmark = spark.createDataFrame([(5, item, "x"), (6, None, "x"), (7, "too short", "x")], "item_id long, text string, doc_id string")
     got = {r["doc_id"]: r for r in find_contamination(_docs(spark, texts), benchmark).collect()}
-    assert {0, 1} <= set(got) <= {0, 1, 2}
+    assert set(got) == {0, 1}
     assert got[0]["changed"] == 0 and got[1]["changed"] >= 4
     assert find_contamination(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
@@ -109,6 +109,36 @@ def test_contamination_finds_verbatim_copies_of_any_item_in_any_case(spark):
     assert all(r["changed"] == 0 for r in got)
 
 
+def test_contamination_in_scripts_without_spaces_and_by_single_names(spark):
+    items = {1: "Paris", 2: "New York", 3: "中国最长的河流是哪一条河", 4: "北京大学", 5: "Who wrote Faust?"}
+    texts = ["I have been to Paris and New York", "我想问一下中国最长的河流是哪一条河请告诉我", "他在北京大学学习", "中国最长的城墙在哪里", "so who wrote faust then", "who wrote it"]
+    got = find_contamination(_docs(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 3), (4, 5)}
+
+
+def test_contamination_equals_brute_force(spark):
+    rng = random.Random(11)
+    word = lambda: f"w{'abcdefgh'[rng.randrange(8)]}{'abc'[rng.randrange(3)]}"
+    common = " ".join(word() for _ in range(9))
+    items = [" ".join(word() for _ in range(rng.randrange(3, 25))) + (f" {common}" if k % 2 else "") for k in range(30)]
+    texts = []
+    for k in range(300):
+        words = items[k % 30].split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = word()
+        texts.append(" ".join([word() for _ in range(rng.randrange(20))] + words + [word()] * rng.randrange(3)))
+    windows = lambda words, n: [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+    want = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            own = windows(item.split(), min(5, len(item.split())))
+            there = set(windows(text.split(), len(own[0])))
+            if 10 * sum(x in there for x in own) >= 8 * len(own):
+                want.add((d, i))
+    got = find_contamination(_docs(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(want) > 100
+
+
 def test_languages_are_learned_from_text_only(spark):
     rng = random.Random(2)
     parts = {"en": ["the", "ing", "tion", "er"], "fr": ["eau", "é", "oi", "que"]}
