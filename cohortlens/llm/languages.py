@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 def predict_languages(
     docs: DataFrame, learn_from: Column, text: str = "text", label: str = "lang", max_training_rows: int = 200_000
 ) -> DataFrame:
-    """docs with the columns lang_pred and score.
+    """docs with the columns lang_pred and score, in place of any that had these names.
 
     The model learns from rows with a label where learn_from holds: from all of
     them, or beyond max_training_rows from about so many, chosen by a hash of
@@ -43,7 +43,7 @@ def predict_languages(
     )
     labels = [row["label"] for row in counts]
     if not labels:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.select(*_others(docs), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     seen = np.full((1 << BITS, len(labels)), 0.5)
     for k, row in enumerate(counts):
         seen[row["grams"], k] += row["n"]
@@ -57,13 +57,15 @@ def predict_languages(
 
     # Spark repeats a deterministic function in each filter on its result.
     guess = F.when(_has_letter(text), predicted.asNondeterministic()(F.col(text)))
-    return docs.withColumn("_guess", guess).select(
-        *docs.columns,
-        F.coalesce("_guess.lang_pred", F.lit(UNDETERMINED)).alias("lang_pred"),
-        F.coalesce("_guess.score", F.lit(0.0)).alias("score"),
+    return docs.select(F.struct(*_others(docs)).alias("row"), guess.alias("guess")).select(
+        "row.*", F.coalesce("guess.lang_pred", F.lit(UNDETERMINED)).alias("lang_pred"), F.coalesce("guess.score", F.lit(0.0)).alias("score")
     )
 
 
+def _others(docs: DataFrame) -> list[str]:
+    return [c for c in docs.columns if c not in ("lang_pred", "score")]
+
+
 def _has_letter(text: str) -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 

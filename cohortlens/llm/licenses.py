@@ -161,7 +161,7 @@ def own_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
 
 
 def scan_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, similarity: float = 0.7) -> DataFrame:
-    """files without text, with licence, score and inherited_from.
+    """files without text, with licence, score and inherited_from, in place of any columns that had these names.
 
     files: path, with / between folders, and text. A file without a licence of
     its own takes that of the licence file in the nearest folder above it;
@@ -190,12 +190,12 @@ def scan_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
         .join(granted, "folder").groupBy("below")
         .agg(F.max(F.struct(F.length("folder").alias("depth"), "folder", "above", "above_score")).alias("near")).select("below", "near.*").drop("depth")
     )
-    rest = [c for c in files.columns if c != "text"]
+    rest = [c for c in files.columns if c not in ("text", "licence", "score", "inherited_from")]
     inherits = F.col("_licence").isNull()
     return (
-        files.select(*rest, folder.alias("below")).join(own.toDF("path", "_licence", "_score"), "path", "left").join(above, "below", "left")
+        files.select(F.struct(*rest).alias("file"), "path", folder.alias("below")).join(own.toDF("path", "_licence", "_score"), "path", "left").join(above, "below", "left")
         .select(
-            *rest, F.coalesce("_licence", "above").alias("licence"), F.coalesce("_score", "above_score").alias("score"),
+            "file.*", F.coalesce("_licence", "above").alias("licence"), F.coalesce("_score", "above_score").alias("score"),
             F.when(inherits, F.col("folder")).alias("inherited_from"),
         )
     )

@@ -39,7 +39,8 @@ def url_patterns(url: Column) -> Column:
 def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """captures with blocked, and list_name, pattern and valid_from of the entry that blocks.
 
-    captures: url and fetched, a date; all columns are kept. Of several entries
+    captures: url and fetched, a date; all columns are kept but those that have
+    the names of new ones. Of several entries
     in force, the latest counts, then the longest pattern, then the first list.
     A capture without url or date, or with a url that has no host, is not blocked.
 
@@ -55,6 +56,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(-F.unix_date("valid_from"), -F.length("pattern"), "list_name", "pattern", "valid_from")).alias("entry"))
         .select("url", "fetched", F.struct("entry.list_name", "entry.pattern", "entry.valid_from").alias("_entry"))
     )
-    return join_null_safe(captures, found, ["url", "fetched"], "left").select(
-        *captures.columns, F.col("_entry").isNotNull().alias("blocked"), "_entry.list_name", "_entry.pattern", "_entry.valid_from"
+    rest = [c for c in captures.columns if c not in ("blocked", "list_name", "pattern", "valid_from")]
+    return join_null_safe(captures.select(F.struct(*rest).alias("capture"), "url", "fetched"), found, ["url", "fetched"], "left").select(
+        "capture.*", F.col("_entry").isNotNull().alias("blocked"), "_entry.list_name", "_entry.pattern", "_entry.valid_from"
     )

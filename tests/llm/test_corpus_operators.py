@@ -144,6 +144,7 @@ def test_languages_are_learned_from_text_only(spark):
     parts = {"en": ["the", "ing", "tion", "er"], "fr": ["eau", "é", "oi", "que"]}
     rows = [(k, " ".join("".join(rng.choices(parts[x], k=3)) for _ in range(30)), x) for k in range(200) for x in (("en", "fr")[k % 2],)]
     docs = spark.createDataFrame(rows + [(900, None, "en"), (901, "12 !?", "en"), (902, "the thing", None)], "doc_id long, text string, lang string")
+    docs = docs.withColumns({c: F.lit("clash") for c in ("score", "lang_pred", "row", "guess", "label")})
     got = {r["doc_id"]: r for r in predict_languages(docs, F.col("doc_id") % 4 != 2).collect()}
     assert all(got[k]["lang_pred"] == x for k, _, x in rows)
     assert [got[k]["lang_pred"] for k in (900, 901, 902)] == ["und", "und", "en"]
@@ -296,7 +297,10 @@ def test_licences_come_from_the_text_or_the_nearest_folder_above(spark):
         ("a/b/x.py", "plain words"), ("a/y.py", "Licensed under CC BY-NC 4.0."), ("c/z.py", None), ("top.py", ""), (None, "Released under the MIT License."),
     ]
     df = spark.createDataFrame(files, "path string, text string").withColumn("folder", F.lit("clash"))
-    got = {r["path"]: (r["licence"], r["inherited_from"]) for r in scan_licences(df.drop("folder")).collect()}
+    df = df.withColumns({c: F.lit("clash") for c in ("below", "above", "file", "licence", "score", "_licence")})
+    scanned = scan_licences(df)
+    assert [c for c in scanned.columns if c in df.columns] == ["path", "folder", "below", "above", "file", "_licence", "licence", "score"]
+    got = {r["path"]: (r["licence"], r["inherited_from"]) for r in scanned.collect()}
     assert got == {
         "LICENSE": ("MIT", None), "a/COPYING.txt": ("Apache-2.0", None), "a/b/x.py": ("Apache-2.0", "a"), "a/y.py": ("CC-BY-NC-4.0", None),
         "c/z.py": ("MIT", ""), "top.py": ("MIT", ""), None: (None, None),
@@ -334,5 +338,7 @@ def test_captures_are_judged_by_the_entries_of_their_day(spark):
         ("http://notevil.com/", 6, False), ("https://ok.com/ads/1.html#t", 2, True), ("https://ok.com/adsx", 2, False), ("nonsense", 6, False), (None, 6, False),
     ]
     captures = spark.createDataFrame([(u, day(n), want) for u, n, want in asked] * 2, "url string, fetched date, want boolean")
+    captures = captures.withColumns({c: F.lit("clash") for c in ("pattern", "blocked", "capture", "_entry", "list_name")})
     got = filter_urls(captures, entries).collect()
+    assert {r["pattern"] for r in got} == {None, "evil.com", "ok.com/ads"} and {r["capture"] for r in got} == {"clash"}
     assert len(got) == 2 * len(asked) and all(r["blocked"] == r["want"] for r in got)

@@ -35,6 +35,20 @@ def test_each_stage_drops_what_it_rejects_and_keeps_the_rest(spark, scratch):
     assert ids(docs) == {1, 4, None}
 
 
+def test_stages_keep_columns_whose_names_they_use_themselves(spark, scratch):
+    names = ("score", "lang_pred", "copies", "copy", "doc", "ids", "slots", "component_id", "window")
+    rows = [(k, f"{_words('plum', 20)} {_words(chr(97 + k % 26) * 3, 30)}", "en", "ab"[k % 2], k, *names) for k in range(26)]
+    docs = spark.createDataFrame(rows, f"{COLUMNS}, {', '.join(f'{x} string' for x in names)}")
+    folder = f"{scratch}/clashing-corpus"
+    spark.createDataFrame([(1, _words("question", 20))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        columns, docs = docs.columns, stage(spark, docs, folder)
+        assert docs.columns[:len(columns)] == columns, name
+        got = docs.collect()
+        assert got and all(tuple(r)[5:5 + len(names)] == names and rows[r["doc_id"]][:5] == tuple(r)[:5] for r in got), name
+    assert len({(r["shard"], r["slot"]) for r in got}) == len(got)
+
+
 def test_copies_that_are_alike_by_four_fifths_are_dropped(spark, scratch):
     # 96 shingles each; a changed word is in five of them, so these pairs share 86 of 106 and 81 of 111.
     words = _words("plum", 100).split()
