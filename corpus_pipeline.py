@@ -21,8 +21,8 @@ from cohortlens.session import new_run_dir
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without text in any language, and fill in missing languages."""
-    known = predict_languages(docs, F.lit(True)).where(F.col("lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    known = predict_languages(docs.select(F.struct("*").alias("doc"), "text", "lang"), F.lit(True)).where(F.col("lang_pred") != UNDETERMINED)
+    return known.select(*(F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -44,13 +44,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take documents so that sources reach their target weights: a row for each time one is taken."""
     copies = mix_sources(docs).where("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
-    taken = join_null_safe(docs, copies, ["doc_id", "source"])
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    taken = join_null_safe(docs.select(F.struct("*").alias("doc"), "doc_id", "source"), copies, ["doc_id", "source"])
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The shard and slot of each row."""
-    return kd_shards(docs)
+    """The documents with the shard and slot of each row, ready to be written shard by shard.
+
+    Rows of one document are copies that the mix made, so a text is sent once to all its slots.
+    """
+    new = ["size", "text_crc32", "shard", "slot"]
+    slots = kd_shards(docs).groupBy("doc_id").agg(F.collect_list(F.struct(*new)).alias("slots"))
+    texts = docs.select("doc_id", F.struct(*(c for c in docs.columns if c not in new)).alias("doc")).dropDuplicates(["doc_id"])
+    return join_null_safe(texts, slots, ["doc_id"]).select("doc", F.inline("slots")).select("doc.*", *new)
 
 
 STAGES = [
