@@ -148,7 +148,7 @@ def own_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
         .select("path", F.posexplode(F.split("text", r"\n+|(?<=[.!?;])\s+")).alias("at", "statement")).where(F.col("statement").rlike(hint))
     )
     # Each of the whole texts has one of these words.
-    grants = r"(?i)licen[sc]e|permission|redistribution"
+    grants = r"(?i)licen[sc]e|permission|redistribution|public domain"
     whole = (
         files.where(F.col("text").rlike(grants))
         .select("path", F.lit(0).alias("at"), F.when(_name().rlike(_LICENCE_FILE), F.col("text")).otherwise(_header()).alias("statement"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.joins import join_null_safe
+from cohortlens.llm.storage import broadcast_if_small, settled
 
 
 def list_intervals(entries: DataFrame) -> DataFrame:
@@ -48,9 +49,13 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     no more rows than it has pages and days.
     """
     asked = captures.select("url", "fetched").dropna().distinct()
+    intervals = settled(list_intervals(entries))
+    patterns = asked.select("url", "fetched", F.explode(url_patterns(F.col("url"))).alias("pattern"))
+    # Every URL has a top-level domain. They needn't travel if no list blocks a whole one.
+    if intervals.where(~F.contains("pattern", F.lit("."))).isEmpty():
+        patterns = patterns.where(F.contains("pattern", F.lit(".")))
     found = (
-        asked.select("url", "fetched", F.explode(url_patterns(F.col("url"))).alias("pattern"))
-        .join(list_intervals(entries), "pattern")
+        patterns.join(broadcast_if_small(intervals), "pattern")
         .where((F.col("fetched") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched") < F.col("valid_to"))))
         .groupBy("url", "fetched")
         .agg(F.min(F.struct(-F.unix_date("valid_from"), -F.length("pattern"), "list_name", "pattern", "valid_from")).alias("entry"))

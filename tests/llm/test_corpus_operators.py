@@ -319,14 +319,23 @@ def test_whole_licence_texts_are_told_apart_and_unknown_ones_end_inheritance(spa
         ("isc.py", comment(holder + texts["ISC"], "#") + "\nimport os\n" + "x = 1\n" * 500), ("bsd.c", f"/*\n{holder}{texts['BSD-2-Clause']}*/\nint x;\n" + "y();\n" * 500),
         ("gpl.c", comment(holder + next(x for k, x in reversed(licence_texts()) if k == "GPL-2.0"), "//") + "int x;"),
     ]
-    got = {r["path"]: r["licence"] for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     want = {f"{k}/{name}": k for k in texts for name in ("LICENSE", "x/a.py")}
-    assert {"GPL-2.0", "AGPL-3.0", "ISC", "BSD-2-Clause", "BSD-3-Clause"} <= set(texts)
+    files += [("free/UNLICENSE", texts["Unlicense"]), ("free/a.py", "x = 1")]
+    got = {r["path"]: r["licence"] for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert (got.pop("free/UNLICENSE"), got.pop("free/a.py")) == ("Unlicense", "Unlicense")
+    assert {"GPL-2.0", "AGPL-3.0", "ISC", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "Zlib"} <= set(texts)
     assert got == want | {
         "LICENSE": "MIT", "own/COPYING": "unknown", "own/a.py": "unknown", "isc.py": "ISC", "bsd.c": "BSD-2-Clause", "gpl.c": "GPL-2.0",
     }
 
 
+def test_whole_top_level_domains_and_empty_lists(spark):
+    captures = spark.createDataFrame([("http://a.zz/x", date(2024, 1, 2)), ("http://b.com/", date(2024, 1, 2))], "url string, fetched date")
+    entries = spark.createDataFrame([("new", "zz", True, date(2024, 1, 1))], "list_name string, pattern string, listed boolean, date date")
+    assert {r["url"]: r["blocked"] for r in filter_urls(captures, entries).collect()} == {"http://a.zz/x": True, "http://b.com/": False}
+    assert not any(r["blocked"] for r in filter_urls(captures, entries.limit(0)).collect()) and filter_urls(captures.limit(0), entries).count() == 0
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = lambda n: date(2024, 1, n)
     entries = spark.createDataFrame(
