@@ -31,9 +31,9 @@ WINDOW = 5
 PLAIN_WORDS = 3
 
 _NUMBER = r"\p{N}+(?:[.,:/]\p{N}+)*"
-#: Characters of scripts that are written without spaces between words.
-_SIGN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-_WORD = rf"{_SIGN}|[\p{{L}}\p{{M}}&&[^{_SIGN[1:-1]}]]+"
+#: Characters of scripts that are written without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_SIGN = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]"
+_WORD = r"[\p{L}\p{M}]+"
 #: Words that an item needs to be told from its subject; two such characters count as one.
 LEAST_WORDS = 3
 #: Units that may follow a number.
@@ -46,6 +46,12 @@ _UNITS = (
 _NUMBER_SLOT, _UNIT_SLOT, _NAME_SLOT = "\ue000", "\ue001", "\ue002"
 
 
+def _spaced(text: Column) -> Column:
+    """The text, with spaces around each character that is a word."""
+    # Pure ASCII is told by its length alone.
+    return F.when((F.octet_length(text) > F.char_length(text)) & text.rlike(_SIGN), F.regexp_replace(text, _SIGN, " $0 ")).otherwise(text)
+
+
 def _template(text: Column) -> Column:
     """The text's words, with a placeholder for each number, unit after a number, and capitalised word."""
     text = F.regexp_replace(text, _NUMBER, _NUMBER_SLOT)
@@ -87,8 +93,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, contained: float =
     value that the item repeats became one value. Rows without an id are left
     out, and rows that repeat an id are taken together.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
-    items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item"))
+    docs = docs.where("doc_id is not null").select("doc_id", _spaced(F.col("text")).alias("text"))
+    items = benchmark.where("item_id is not null").select("item_id", _spaced(F.col("text")).alias("item"))
     literal = _literal(F.col("item"))
     signs = F.size(F.filter(literal, lambda w: w.rlike(f"^{_SIGN}$")))
     items = settled(items.where(F.size(literal) - signs / 2 >= LEAST_WORDS).withColumns({"words": _template(F.col("item")), "literal": literal}))
