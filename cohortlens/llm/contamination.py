@@ -68,11 +68,9 @@ def _literal(text: Column) -> Column:
 def _windows(words: Column, size: int = WINDOW) -> Column:
     """Hashes of the windows of size words that start at each word."""
     # The array of one element makes Spark compute the words once, not for each window.
+    window = lambda w, i: F.xxhash64(*(F.get(w, i + k) for k in range(size)))
     found = F.transform(
-        F.array(words),
-        lambda w: F.when(
-            F.size(w) >= size, F.transform(F.sequence(F.lit(1), F.size(w) - (size - 1)), lambda i: F.xxhash64(F.slice(w, i, size)))
-        ),
+        F.array(words), lambda w: F.when(F.size(w) >= size, F.transform(F.sequence(F.lit(0), F.size(w) - size), lambda i: window(w, i)))
     )
     return F.element_at(found, 1)
 
