@@ -24,6 +24,8 @@ from cohortlens.llm.words import mixed, text_blocks, word_hashes
 
 ORDER = 5
 BLOCK_BYTES = 24 << 20
+#: Parts of all counts for each block of texts, so that a part stays about as large however many texts there are.
+_PARTS_PER_BLOCK = 2
 #: Two bytes that UTF-8 never has: before a text, and its end.
 _START, _END = 0xFE, 0xFF
 #: All bytes but _START may follow.
@@ -38,7 +40,7 @@ _SCORE_SCHEMA = (
 )
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Log10 probabilities of all texts by a model of those not held out.
 
     docs: doc_id and text; other columns are ignored. A-Z count as a-z. Returns
@@ -47,12 +49,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     single words: each has its count plus 0.5, and so has one unknown word) and
     score (by the byte model, the end included). Null texts count as empty. With
     nothing to learn from, all bytes are equally likely.
+
+    A task holds texts of about block_bytes and their counts; the result doesn't depend on it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = texts.groupBy("block").applyInArrow(_counter(parts), _PART_SCHEMA)
+    counts = texts.groupBy("block").applyInArrow(_counter(_PARTS_PER_BLOCK * blocks), _PART_SCHEMA)
     totals = counts.groupBy("part").applyInArrow(_add_up, _TOTAL_SCHEMA)
     return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_score_block, _SCORE_SCHEMA)
 
@@ -140,17 +143,21 @@ def _counter(parts: int):
         (words, word_counts), (codes, code_counts) = words.total(), codes.total()
         by_order = [_summed(_of_order(codes, k), code_counts) for k in range(ORDER + 1)]
         codes, code_counts = (np.concatenate(x) for x in zip(*by_order, strict=True))
-        of_word, of_code = (mixed(x) % np.uint64(parts) for x in (words, codes >> np.uint64(8)))
-        rows = []
-        for part in range(parts):
-            here, there = of_word == part, of_code == part
-            rows.append([x.tobytes() for x in (words[here], word_counts[here], codes[there], code_counts[there])])
+        columns = _by_part(parts, words, words, word_counts) + _by_part(parts, codes >> np.uint64(8), codes, code_counts)
         block = texts.column("block")[0].as_py()
-        return _table(_PART_SCHEMA, [range(parts), [block] * parts, *zip(*rows, strict=True)])
+        return _table(_PART_SCHEMA, [range(parts), [block] * parts, *columns])
 
     return count
 
 
+def _by_part(parts: int, keys: np.ndarray, *columns: np.ndarray) -> list[list[bytes]]:
+    """Each column's bytes for every part, which a row's key decides."""
+    part = (mixed(keys) % np.uint64(parts)).astype(np.uint32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(1, parts))
+    return [[x.tobytes() for x in np.split(column[order], cuts)] for column in columns]
+
+
 def _arrays(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), dtype=kind) for x in table.column(name)]
 

@@ -8,15 +8,19 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import broadcast_if_small, settled
 
-#: Page ids summed up by one task when files are laid out.
-_CHUNK_IDS = 10_000
+#: Records summed up by one task when files are laid out.
+_CHUNK_RECORDS = 100_000
+#: Files that are given their names at the same time.
+_RENAMES = 32
 #: Input of one gzip member. Its size takes the member's last four bytes, low
 #: byte first, so below 16 MiB every member ends in a zero byte.
 _MEMBER_BYTES = 8 << 20
@@ -24,7 +28,7 @@ _READ_SCHEMA = "page_id long, url string, payload_bytes long, payload_digest str
 
 
 def write_warc(
-    pages: DataFrame, folder: str, roll_bytes: int = 16 << 20, revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z"
+    pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z"
 ) -> str:
     """Write a WARC record for each page to folder and return the manifest's path.
 
@@ -55,43 +59,56 @@ def write_warc(
         rows.join(broadcast_if_small(revisits), "page_id", "left").withColumn("sha1", F.unhex(F.sha1("payload"))).select("page_id", "url", "payload", "sha1", "refers_to")
         .mapInArrow(_compressor(date), "page_id long, record binary")
     )
-    # A file holds a range of ids. Where each begins follows from the sizes before it.
-    chunk = F.floor(F.col("page_id") / _CHUNK_IDS).alias("chunk")
-    sizes = records.select("page_id", chunk, (F.octet_length("record") + F.lit(1).cast("long")).alias("size"))
+    # A file holds a range of ids. Where each begins follows from the sizes before it, summed up over chunks of
+    # neighbouring records; where the chunks are cut makes no difference.
+    sizes = settled(records.select("page_id", (F.octet_length("record") + F.lit(1).cast("long")).alias("size")))
+    chunks = sizes.count() // _CHUNK_RECORDS + 1
+    sizes = settled(sizes.repartitionByRange(chunks, "page_id").withColumn("chunk", F.spark_partition_id()))
     starts = sizes.groupBy("chunk").agg(F.sum("size").alias("bytes")).select(
         "chunk", F.coalesce(F.sum("bytes").over(Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start")
     )
     before = F.coalesce(F.sum("size").over(Window.partitionBy("chunk").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    pieces = settled(
-        sizes.withColumn("before", before).join(starts, "chunk")
-        .groupBy("chunk", F.floor((F.col("start") + F.col("before")) / roll_bytes).cast("int").alias("file"))
-        .agg(F.min("page_id").alias("first"), F.count("*").alias("records"), F.sum("size").alias("bytes"))
+    files = (
+        sizes.withColumn("before", before).join(F.broadcast(starts), "chunk")
+        .groupBy(F.floor((F.col("start") + F.col("before")) / roll_bytes).alias("at"))
+        .agg(F.min("page_id").alias("first"), F.count("*").alias("records"), F.sum("size").alias("bytes")).orderBy("at").collect()
     )
-    files = pieces.groupBy("file").agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes")).orderBy("file").collect()
-    in_chunk = pieces.groupBy("chunk").agg(F.collect_list(F.struct("first", "file")).alias("files"))
-    file = F.array_max(F.transform(F.filter("files", lambda x: x["first"] <= F.col("page_id")), lambda x: x["file"]))
     temporary = f"{folder}/_writing-{uuid.uuid4().hex}"
     # The writer ends each record with a separator: the zero byte that the record lacks.
     (
-        records.withColumn("chunk", chunk).join(broadcast_if_small(in_chunk), "chunk").select("page_id", "record", file.alias("file"))
-        .repartitionByRange(max(1, len(files)), "file").sortWithinPartitions("file", "page_id")
+        records.select("page_id", "record", _file_of([x["first"] for x in files])("page_id").alias("file"))
+        .repartitionById(max(1, len(files)), "file").sortWithinPartitions("file", "page_id")
         .select("file", F.col("record").cast("string")).write.partitionBy("file").option("lineSep", "\0").text(temporary)
     )
     return _publish(spark, temporary, folder, files)
 
 
+def _file_of(first: list[int]):
+    """The number of the file that holds a page, by the first page of each file: one number per roll_bytes of records."""
+    starts = np.array(first, dtype=np.int64)
+
+    @F.arrow_udf("int")
+    def number(page_id: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, page_id.to_numpy(zero_copy_only=False), "right") - 1, pa.int32())
+
+    return number
+
+
 def _publish(spark: SparkSession, temporary: str, folder: str, files: list) -> str:
     """Give the files their names, then the manifest."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path
     store = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    listed = []
-    for number, file in enumerate(files):
-        written = [x.getPath() for x in store.listStatus(path(f"{temporary}/file={file['file']}")) if x.getPath().getName().startswith("part-")]
+
+    def publish(number: int) -> dict:
+        written = [x.getPath() for x in store.listStatus(path(f"{temporary}/file={number}")) if x.getPath().getName().startswith("part-")]
         name = f"pages-{number:06d}.warc.gz"
         if len(written) != 1 or not store.rename(written[0], path(f"{folder}/{name}")):
             raise OSError(f"cannot publish {folder}/{name}")
-        listed.append({"file": name, "records": file["records"], "bytes": file["bytes"]})
+        return {"file": name, "records": files[number]["records"], "bytes": files[number]["bytes"]}
+
+    with ThreadPoolExecutor(_RENAMES) as pool:
+        listed = list(pool.map(publish, range(len(files))))
     manifest = path(f"{temporary}/manifest.json")
     out = store.create(manifest)
     out.write(bytearray(json.dumps(listed, indent=1).encode()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import os
 import random
 import re
@@ -11,6 +12,7 @@ from collections import Counter
 from datetime import date
 from itertools import combinations
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import text_likelihood as tl
+from cohortlens.llm import warc
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.contamination import find_contamination
 from cohortlens.llm.languages import predict_languages
@@ -161,7 +164,26 @@ def test_byte_model_probabilities_sum_to_one(spark):
     for context in (b"e cat", b"zzzzz", b"zzthe", b"\xfe" * 5, b"zzzz "):
         symbols = np.array([x for x in range(256) if x != 0xFE], dtype=np.uint64)
         logs = trie.log_probabilities((np.uint64(int.from_bytes(context, "big")) << np.uint64(8)) | symbols)
-        assert 0.4 < (10 ** logs).sum() <= 1 + 1e-9
+        assert (10 ** logs).sum() == pytest.approx(1)
+
+
+def test_parts_of_counts_stay_small_as_texts_grow(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(400)] + ODD
+    largest = []
+    for n in (50, 400):
+        blocks = n // 10
+        tables = [pa.table({"text": texts[k:k + 10], "held_out": [False] * 10, "block": [k] * 10}) for k in range(0, n, 10)]
+        counted = pa.concat_tables([tl._counter(2 * blocks)(x) for x in tables])
+        sizes = Counter()
+        for part, words, codes in zip(*(counted[c].to_pylist() for c in ("part", "words", "codes")), strict=True):
+            sizes[part] += len(words) + len(codes)
+        largest.append(max(sizes.values()))
+    assert largest[1] < 2 * largest[0]
+    whole, cut = (
+        {r["doc_id"]: tuple(r) for r in tl.score_texts(_docs(spark, texts), F.col("doc_id") % 5 == 1, size).collect()} for size in (1 << 20, 20_000)
+    )
+    assert whole.keys() == cut.keys() and all(cut[k] == pytest.approx(whole[k]) for k in whole)
 
 
 def test_base_scores_equal_plain_counts(spark):
@@ -291,6 +313,21 @@ def test_archive_round_trip_with_revisits_and_large_records(spark, scratch):
     assert read_warc(spark, write_warc(df.limit(0), os.path.join(scratch, "empty-archive"))).count() == 0
 
 
+def test_archives_of_hashed_page_ids_are_cut_by_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "_CHUNK_RECORDS", 50)
+    pages = spark.range(500).select(F.xxhash64("id").alias("page_id"), F.lit("http://a/").alias("url"), F.sha2(F.col("id").cast("string"), 512).alias("html"))
+    made = []
+    for name in ("hashed-1", "hashed-2"):
+        manifest = write_warc(pages.repartition(3 if made else 7), os.path.join(scratch, name), roll_bytes=9_000)
+        listed = json.loads(Path(manifest).read_text())
+        made.append([Path(manifest).with_name(x["file"]).read_bytes() for x in listed])
+        assert [len(x) for x in made[-1]] == [x["bytes"] for x in listed] and sum(x["records"] for x in listed) == 500
+        assert len(listed) > 10 and all(8_000 < x["bytes"] < 10_000 for x in listed[:-1])
+    assert made[0] == made[1]
+    ids = [r["page_id"] for r in read_warc(spark, manifest).where("intact").collect()]
+    assert sorted(ids) == sorted(r["page_id"] for r in pages.collect())
+
+
 def test_licences_come_from_the_text_or_the_nearest_folder_above(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("a/COPYING.txt", "Text.\nLicensed under the Apache License, Version 2.0."),
