@@ -244,6 +244,19 @@ def weekly_retention_matrix(members: DataFrame, activity: DataFrame) -> DataFram
     )
 
 
+def early_users(signups: DataFrame, events: DataFrame, first_days: int = 7) -> DataFrame:
+    """member_id and feature: who used which feature within first_days of signup, the day itself included."""
+    return (
+        events.where(F.col("feature").isNotNull())
+        .select("member_id", "feature", "event_date")
+        .distinct()
+        .join(signups.select("member_id", "signup_date"), "member_id")
+        .where(F.datediff("event_date", "signup_date").between(0, first_days - 1))
+        .select("member_id", "feature")
+        .distinct()
+    )
+
+
 def early_feature_retention(
     members: DataFrame, events: DataFrame, activity: DataFrame, first_days: int = 7, horizons: tuple[int, ...] = (30, 90)
 ) -> DataFrame:
@@ -255,18 +268,9 @@ def early_feature_retention(
     known = members.where(F.col("member_id").isNotNull() & F.col("signup_date").isNotNull())
     signups = known.groupBy("member_id").agg(F.min("signup_date").alias("signup_date"))
     flags = member_retention_flags(signups, activity, by=[], windows={n: RETENTION_WINDOWS[n] for n in horizons})
-    used = (
-        events.where(F.col("feature").isNotNull())
-        .select("member_id", "feature", "event_date")
-        .distinct()
-        .join(signups, "member_id")
-        .where(F.datediff("event_date", "signup_date").between(0, first_days - 1))
-        .select("member_id", "feature")
-        .distinct()
-    )
     sums = [F.count(F.lit(1)).alias("n"), *[F.count_if(f"d{n}").alias(f"d{n}") for n in horizons]]
     total = flags.agg(*sums).select(F.struct("*")).scalar()
-    counted = used.join(flags, "member_id").groupBy("feature").agg(*sums).withColumn("total", total)
+    counted = early_users(signups, events, first_days).join(flags, "member_id").groupBy("feature").agg(*sums).withColumn("total", total)
     return counted.select(
         "feature",
         F.col("n").alias("early_users"),

@@ -17,11 +17,14 @@ from cohortlens.operators import adoption as ad
 from cohortlens.operators import churn as ch
 from cohortlens.operators import cleaning as cl
 from cohortlens.operators import engagement as eg
+from cohortlens.operators import early_use as eu
 from cohortlens.operators import export as ex
+from cohortlens.operators import forecast as fc
 from cohortlens.operators import funnel as fn
 from cohortlens.operators import members as mb
 from cohortlens.operators import quality as qa
 from cohortlens.operators import retention as rt
+from cohortlens.operators import shifts as sh
 from cohortlens.operators import subscriptions as sb
 from cohortlens.plans import export_job, marts
 from cohortlens.session import ensure_utc, new_run_dir, shared_dir
@@ -419,3 +422,19 @@ def retention_any_day(spark: SparkSession, source_dir: str, store_dir: str | Non
     base = store_dir or new_run_dir(spark, "activity")
     record = replace_table(ar.activity_record(_activity(spark, source_dir)), os.path.join(base, "activity_record"), ["period"])
     return ar.retention_any_day(mb.merge_members(_members(spark, source_dir)), record)
+
+
+def early_use_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much better early users of each feature are retained than like members."""
+    return eu.early_use_effect(mb.merge_members(_members(spark, source_dir)), _events(spark, source_dir), _activity(spark, source_dir))
+
+
+def plan_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected months on each plan, by the plan that a member is on now."""
+    return fc.plan_forecast(_subscriptions(spark, source_dir))
+
+
+def adoption_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weeks in which features gained or lost users for good, from the cleaned event log."""
+    clean, _ = cl.split_feature_events(_events(spark, source_dir))
+    return sh.adoption_shifts(clean)

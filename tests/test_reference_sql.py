@@ -9,6 +9,8 @@ from cohortlens.operators import engagement_sql as E
 from cohortlens.operators import quality_sql as Q
 from cohortlens.operators import retention_sql as R
 from cohortlens.operators.activity_record import RETENTION_ANY_DAY_SQL
+from cohortlens.operators.early_use import EARLY_USE_EFFECT_SQL
+from cohortlens.operators.forecast import PLAN_FORECAST_SQL
 from cohortlens.operators.funnel import FEATURE_FUNNEL_SQL
 from cohortlens.operators.members import CLEAN_MEMBERS_SQL
 from cohortlens.operators import subscriptions_sql as S
@@ -76,6 +78,8 @@ MORE_CASES = {
     "feature_funnel": FEATURE_FUNNEL_SQL,
     "clean_members": CLEAN_MEMBERS_SQL,
     "retention_any_day": RETENTION_ANY_DAY_SQL,
+    "early_use_effect": EARLY_USE_EFFECT_SQL,
+    "plan_forecast": PLAN_FORECAST_SQL,
 }
 
 
