@@ -1,97 +1,76 @@
 """Weekly adoption maintained from a stream of feature events.
 
-State per (member, feature) lives in Spark's state store, without expiry:
-the set of weeks used and whether an undated row was seen. When a batch
-changes a pair's state, the pair emits the change of its contribution to
-each week (unique, new, repeat); a late event earlier than the known first
-use therefore moves "new" to its own week and turns the old first week into
-"repeat". A streaming sum of those changes per week and feature is the
-adoption table; it is written whole each batch (its size is bounded by weeks
-times features).
+Spark's state store keeps, without expiry, the weeks in which each member used
+each feature, and when each week became known. What a batch adds to them tells
+how it changes the unique, new and repeat users of each week: a late event
+earlier than the known first use moves "new" to its own week and turns the old
+first week into "repeat". The totals of those changes are the adoption table;
+it is written whole each batch (its size is bounded by weeks times features).
 """
 
 from __future__ import annotations
 
-import sys
+import os
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cohortlens.functions import week_start
 from cohortlens.operators.adoption import ADOPTION_COLUMNS
-from cohortlens.streaming.sources import start
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = "weeks array<int>, undated boolean"
-DELTA_SCHEMA = "week int, feature string, d_unique int, d_new int, d_repeat int"
-
-
-def _contribution(weeks: set, undated: bool) -> dict:
-    first = min(weeks) if weeks else None
-    out = {w: (1, int(w == first), int(w > first)) for w in weeks}
-    if undated:
-        out[None] = (1, 0, 0)
-    return out
-
-
-def pair_contribution_changes(key, batches, state):
-    """Per (member_id, feature): emit how its contribution changed."""
-    member_id, feature = key
-    old_weeks, old_undated = set(), False
-    if state.exists:
-        stored_weeks, old_undated = state.get
-        old_weeks = {int(w) for w in stored_weeks}
-    weeks, undated = set(old_weeks), old_undated
-    for pdf in batches:
-        ws = pdf["week"]
-        undated = undated or bool(ws.isna().any())
-        weeks.update(int(w) for w in ws.dropna().unique())
-    if weeks == old_weeks and undated == old_undated:
-        return
-    state.update((sorted(weeks), undated))
-    before = _contribution(old_weeks, old_undated)
-    after = _contribution(weeks, undated)
-    rows = []
-    for w in set(before) | set(after):
-        b = before.get(w, (0, 0, 0))
-        a = after.get(w, (0, 0, 0))
-        if a != b:
-            rows.append((w, feature, a[0] - b[0], a[1] - b[1], a[2] - b[2]))
-    if rows:
-        out = pd.DataFrame(rows, columns=["week", "feature", "d_unique", "d_new", "d_repeat"])
-        yield out.astype({"week": "Int32", "d_unique": "int32", "d_new": "int32", "d_repeat": "int32"})
-
-
-def adoption_changes(events: DataFrame) -> DataFrame:
-    """Streaming per-week changes of unique, new and repeat users."""
-    keyed = events.where(F.col("member_id").isNotNull() & F.col("feature").isNotNull()).select(
-        "member_id", "feature", F.unix_date(week_start("event_date")).alias("week")
+from cohortlens.streaming.sources import start, state_on_disk
+
+_COUNTS = ["unique_users", "new_adopters", "repeat_users"]
+
+
+def weeks_of_use(events: DataFrame) -> DataFrame:
+    """Streaming (member_id, feature, uses): each week of use once, with the time of the micro-batch that brought it first."""
+    return (
+        events.where(F.col("member_id").isNotNull() & F.col("feature").isNotNull())
+        .select("member_id", "feature", week_start("event_date").alias("week_start"))
+        .dropDuplicates(["member_id", "feature", "week_start"])
+        .withColumn("since", F.current_timestamp())
+        .groupBy("member_id", "feature")
+        .agg(F.collect_list(F.struct("week_start", "since")).alias("uses"))
     )
-    return keyed.groupBy("member_id", "feature").applyInPandasWithState(
-        pair_contribution_changes,
-        DELTA_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+
+
+def adoption_changes(touched: DataFrame) -> DataFrame:
+    """What the latest micro-batch changes in the counts of each week, from the weeks_of_use that it added to."""
+    week = lambda x: x["week_start"]
+    latest = F.array_max(F.transform("uses", lambda x: x["since"]))
+    rows = touched.withColumn("latest", latest).select(
+        "feature",
+        F.filter("uses", lambda x: x["since"] == F.col("latest")).alias("added"),
+        F.array_min(F.transform(F.filter("uses", lambda x: x["since"] < F.col("latest")), week)).alias("first_before"),
+        F.array_min(F.transform("uses", week)).alias("first"),
     )
 
+    def change(day, *by):
+        # a use without a date is neither new nor repeated
+        return F.struct(day.alias("week_start"), *[F.coalesce(x.cast("long"), F.lit(0).cast("long")).alias(n) for x, n in zip(by, _COUNTS, strict=True)])
+
+    gained = F.transform("added", lambda x: change(week(x), F.lit(1), week(x) == F.col("first"), week(x) > F.col("first")))
+    moved = F.array(change(F.col("first_before"), F.lit(0), F.lit(-1), F.lit(1)))
+    return rows.select("feature", F.inline(F.when(F.col("first") < F.col("first_before"), F.concat(gained, moved)).otherwise(gained)))
+
 
 def stream_feature_adoption(events: DataFrame, result_path: str, checkpoint: str, trigger=None):
-    """Keep the weekly adoption table at ``result_path`` up to date."""
-    totals = adoption_changes(events).groupBy("week", "feature").agg(
-        F.sum("d_unique").cast("bigint").alias("unique_users"),
-        F.sum("d_new").cast("bigint").alias("new_adopters"),
-        F.sum("d_repeat").cast("bigint").alias("repeat_users"),
-    )
+    """Keep the weekly adoption table at ``result_path`` up to date.
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        table = batch.where(F.col("unique_users") > 0).withColumn(
-            "week_start", F.date_from_unix_date("week")
-        )
-        table.select(*ADOPTION_COLUMNS).write.mode("overwrite").parquet(result_path)
+    The totals lie in the checkpoint folder in two copies, which batches
+    replace in turn: a batch replayed after a restart finds those of the batch before it.
+    """
+    def totals(epoch_id: int) -> str:
+        return os.path.join(checkpoint, "totals", str(epoch_id % 2))
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = adoption_changes(batch)
+        if epoch_id:
+            changes = changes.unionByName(spark.read.parquet(totals(epoch_id - 1)))
+        counts = [F.sum(c).cast("bigint").alias(c) for c in _COUNTS]
+        changes.groupBy("week_start", "feature").agg(*counts).write.mode("overwrite").parquet(totals(epoch_id))
+        spark.read.parquet(totals(epoch_id)).select(*ADOPTION_COLUMNS).write.mode("overwrite").parquet(result_path)
+
+    with state_on_disk(events.sparkSession):
+        return start(weeks_of_use(events).writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,6 +35,25 @@ def read_table_stream(
     return bind_columns(reader.parquet(folder), table)
 
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Queries started within keep their state in RocksDB on the executors' disks, not in their memory."""
+    before = {k: spark.conf.get(k, None) for k in _STATE_ON_DISK}
+    for k, v in _STATE_ON_DISK.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def start(writer, checkpoint: str, trigger: dict | None = None):
     """Start a configured ``DataStreamWriter`` with its checkpoint.
     ``trigger`` defaults to processing what is available, then stopping."""

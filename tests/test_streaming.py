@@ -149,3 +149,22 @@ def test_stream_event_dedup_late_copies_and_nulls(spark, scratch):
         )
     )
     assert got == want
+
+
+def test_adoption_keeps_its_state_out_of_python_and_memory(spark, scratch):
+    """Late, repeated and undated uses, one batch each."""
+    import datetime as dt
+
+    base = os.path.join(scratch, "stream-adoption-late")
+    folder, out, cp = (os.path.join(base, n) for n in ("source", "out", "cp"))
+    schema = "member_id bigint, event_date date, feature string, event_name string, received_at timestamp"
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    weeks = [dt.date(2024, 3, 4), dt.date(2024, 3, 11), dt.date(2024, 3, 18)]
+    for days in ([weeks[1], weeks[2]], [weeks[1], None], [weeks[0], weeks[0]], [None]):
+        spark.createDataFrame([(1, day, "coach", "open", at) for day in days], schema).coalesce(1).write.mode("append").parquet(folder)
+        query = adoption.stream_feature_adoption(read_table_stream(spark, folder, "feature_events"), out, cp)
+        query.awaitTermination()
+    assert {tuple(r) for r in spark.read.parquet(out).collect()} == {(weeks[0], "coach", 1, 1, 0), (weeks[1], "coach", 1, 0, 1), (weeks[2], "coach", 1, 0, 1), (None, "coach", 1, 0, 0)}
+    state = query.lastProgress["stateOperators"]
+    assert {x["operatorName"] for x in state} == {"dedupe", "stateStoreSave"}
+    assert all(any(name.startswith("rocksdb") for name in x["customMetrics"]) for x in state)
