@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import json
+import os
 import re
 from collections import Counter
 
@@ -15,7 +16,8 @@ from pyspark.sql import types as T
 
 from cohortlens.operators import export as ex
 from cohortlens.operators import export_sql as X
-from cohortlens.plans import jobs
+from cohortlens.plans import export_job, jobs
+from cohortlens.sinks.delivery import DirectoryTransport
 from cohortlens.sources.export_file import events_csv_fields, read_events_csv
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
@@ -236,3 +238,13 @@ def test_missing_header_column_fails(spark):
     df = spark.createDataFrame([(1, "event_date,feature,event_name"), (2, "2024-01-01,a,b")], "line_no bigint, line string")
     with pytest.raises(ValueError, match="member_id"):
         read_events_csv(df)
+
+
+def test_a_longer_export_file_gets_more_senders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ex, "REQUESTS_PER_SENDER", 1)
+    lines = spark.range(1, 4001).selectExpr(
+        "id AS line_no", "if(id = 1, 'event_date,member_id,feature,event_name', concat('2024-03-04,', id, ',coach,open')) AS line"
+    )
+    work = os.path.join(scratch, "more-senders")
+    sent = export_job.export_events(lines, DirectoryTransport(os.path.join(work, "requests")), work, pause=0.0).collect()
+    assert len(sent) == 3999 and len({r["batch_id"].split("-")[0] for r in sent}) == 400
