@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.spread import spread, tasks_for
 from cohortlens.operators.retention import RETENTION_WINDOWS
 from cohortlens.session import settled
 
@@ -43,6 +44,12 @@ def early_behaviour(
     )
     first, last = RETENTION_WINDOWS[90]
 
+    def by_day(table: DataFrame, day: Column, *more: str) -> DataFrame:
+        """How many rows (n) a member has on each day."""
+        tasks = tasks_for(table)
+        rows = table.select("member_id", day.alias("day"), *more)
+        return spread(spread(rows, tasks, *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n")), tasks, "member_id")
+
     def since_signup(days: DataFrame, until: int) -> DataFrame:
         joined = days.join(signups.select("member_id", "signup_date"), "member_id").withColumn("age", F.datediff("day", "signup_date"))
         return joined.where(F.col("age").between(0, until)).groupBy("member_id")
@@ -51,17 +58,13 @@ def early_behaviour(
         return F.log1p(F.sum(n))
 
     early = F.when(F.col("age") < FIRST_DAYS, F.col("age"))
-    active = since_signup(activity.select("member_id", F.col("metric_date").alias("day")).distinct(), last).agg(
+    active = since_signup(by_day(activity, F.col("metric_date")), last).agg(
         *[F.count_if(F.col("age").between(a, b)).alias(f"days_{a}_{b}") for a, b in SPANS],
         (F.max(early) + 1).alias("last_day"),
         F.bool_or(F.col("age").between(first, last)).alias("stays"),
     )
-    used = since_signup(
-        events.groupBy("member_id", F.col("event_date").alias("day"), "feature").agg(F.count(F.lit(1)).alias("n")), FIRST_DAYS - 1
-    ).agg(log_sum("n").alias("events"), F.size(F.collect_set("feature")).alias("features"))
-    visits = since_signup(
-        sessions.groupBy("member_id", F.to_date("session_start").alias("day")).agg(F.count(F.lit(1)).alias("n")), FIRST_DAYS - 1
-    ).agg(log_sum("n").alias("sessions"))
+    used = since_signup(by_day(events, F.col("event_date"), "feature"), FIRST_DAYS - 1).agg(log_sum("n").alias("events"), F.size(F.collect_set("feature")).alias("features"))
+    visits = since_signup(by_day(sessions, F.to_date("session_start")), FIRST_DAYS - 1).agg(log_sum("n").alias("sessions"))
     known = F.datediff(today, "signup_date") >= last
     return (
         signups.join(active, "member_id", "left").join(used, "member_id", "left").join(visits, "member_id", "left")
