@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import ratio
 from cohortlens.functions.joins import join_null_safe
+from cohortlens.functions.spread import spread, tasks_for
 from cohortlens.operators.members import MERGED_MEMBERS
 from cohortlens.operators.retention import RETENTION_WINDOWS, early_users
 
@@ -19,8 +20,10 @@ def _members_with_outcome(members: DataFrame, activity: DataFrame, since: int, u
     latest = activity.select(F.max("metric_date")).scalar()
     judged = members.where(F.col("signup_date") <= F.date_sub(latest, until)).select("member_id", "plan_type", "acquisition_channel", "signup_date")
     age = F.datediff("metric_date", "signup_date")
+    tasks = tasks_for(activity)
+    active = spread(activity.select("member_id", "metric_date"), tasks, "member_id", "metric_date").distinct()
     days = (
-        activity.select("member_id", "metric_date").distinct().join(judged.select("member_id", "signup_date"), "member_id")
+        spread(active, tasks, "member_id").join(judged.select("member_id", "signup_date"), "member_id")
         .where(age.between(0, 6) | age.between(since, until))
         .groupBy("member_id").agg(F.count_if(age <= 6).alias("first_days"), F.bool_or(age >= since).alias("stayed"))
     )

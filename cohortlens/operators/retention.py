@@ -25,6 +25,7 @@ from cohortlens.functions import (
     ratio_rounded_half_up,
     week_start,
 )
+from cohortlens.functions.spread import spread, tasks_for
 
 # Retention horizons in days after signup, with their inclusive activity windows.
 RETENTION_WINDOWS: dict[int, tuple[int, int]] = {7: (6, 8), 30: (28, 32), 90: (88, 92)}
@@ -246,10 +247,10 @@ def weekly_retention_matrix(members: DataFrame, activity: DataFrame) -> DataFram
 
 def early_users(signups: DataFrame, events: DataFrame, first_days: int = 7) -> DataFrame:
     """member_id and feature: who used which feature within first_days of signup, the day itself included."""
+    uses = events.where(F.col("feature").isNotNull()).select("member_id", "feature", "event_date")
+    tasks = tasks_for(uses)
     return (
-        events.where(F.col("feature").isNotNull())
-        .select("member_id", "feature", "event_date")
-        .distinct()
+        spread(spread(uses, tasks, *uses.columns).distinct(), tasks, "member_id")
         .join(signups.select("member_id", "signup_date"), "member_id")
         .where(F.datediff("event_date", "signup_date").between(0, first_days - 1))
         .select("member_id", "feature")
